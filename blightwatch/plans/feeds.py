@@ -160,7 +160,7 @@ def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_buildings_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct buildings per cleaned feed, for sizing runs."""
     feeds = cleaned_feeds(spark, base_dir)
-    return summaries.approx_distinct_per_feed(feeds, "building", rsd=0.02)
+    return summaries.approx_distinct_per_feed(feeds, "building", rsd=0.01)
 
 
 def preview_violations(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
