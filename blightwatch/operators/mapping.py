@@ -37,10 +37,19 @@ def map_points(
     return points.limit(cap)
 
 
+def fine_marker(fine: Column) -> Column:
+    """Marker size of a fine: sqrt(fine / 3.1416) / 3; a NULL fine gives 0."""
+    return F.sqrt(F.coalesce(fine, F.lit(0.0)) / F.lit(MARKER_PI)) / F.lit(MARKER_SHRINK)
+
+
+def rating_marker(rating: Column) -> Column:
+    """Marker size of a 311 rating: rating * 2.5; a NULL rating gives 0."""
+    return F.coalesce(rating.cast("double") * F.lit(RATING_SCALE), F.lit(0.0))
+
+
 def violation_points(violations_in_box: DataFrame, seed: int = SEED) -> DataFrame:
     """Blue points sized by fine; a NULL fine gives size 0."""
-    fine = F.coalesce(F.col("FineAmt"), F.lit(0.0))
-    value = F.sqrt(fine / F.lit(MARKER_PI)) / F.lit(MARKER_SHRINK)
+    value = fine_marker(F.col("FineAmt"))
     cfg = VIOLATION_MAP
     return map_points(violations_in_box, "Violation_lat", "Violation_lng", value, cfg["group"], cfg["fraction"], cfg["cap"], seed)
 
@@ -53,7 +62,7 @@ def demolition_points(permits: DataFrame, seed: int = SEED) -> DataFrame:
 
 def call_points(calls: DataFrame, seed: int = SEED) -> DataFrame:
     """White points sized by rating; a NULL rating gives size 0."""
-    value = F.coalesce(F.col("rating").cast("double") * F.lit(RATING_SCALE), F.lit(0.0))
+    value = rating_marker(F.col("rating"))
     cfg = CALL_MAP
     return map_points(calls, "lat", "lng", value, cfg["group"], cfg["fraction"], cfg["cap"], seed)
 
