@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# White space stripped around numbers: space, tab, line feed, carriage return, form feed, vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
@@ -15,7 +16,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), _OUTER_SPACE, "")
+    return F.btrim(_col(text), F.lit(_WHITE_SPACE))
 
 
 def lenient_double(text: Column | str) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The first '(' that closes on the same line, up to the nearest ')'; '.' stops at line breaks.
-FIRST_GROUP = r"\(.*?\)"
+# The first '(' that closes on the same line, up to the nearest ')': the text between holds no
+# ')' and no line terminator (the characters a regular-expression '.' does not cross).
+FIRST_GROUP = "\\(([^)\n\r\u0085\u2028\u2029]*)\\)"
 # Address text that holds '(' then ',' then ')', line breaks allowed in between.
 PAIR_PATTERN = "%(%,%)%"
 
@@ -21,9 +22,12 @@ def has_coordinate_pair(text: Column | str) -> Column:
 
 
 def coordinate_pieces(text: Column | str) -> Column:
-    """The first same-line bracket group, brackets removed, split at commas (array of text)."""
-    group = F.regexp_extract(_col(text), FIRST_GROUP, 0)
-    return F.split(F.regexp_replace(group, r"[()]", ""), ",")
+    """The first same-line bracket group, brackets removed, split at commas (array of text).
+
+    The group's inside holds no ')', so removing the brackets only drops its '(' characters.
+    """
+    inside = F.regexp_extract(_col(text), FIRST_GROUP, 1)
+    return F.split(F.translate(inside, "(", ""), ",")
 
 
 def piece_as_double(pieces: Column, index: int) -> Column:
@@ -36,6 +40,7 @@ def with_coordinates(df, text: str, lat: str, lng: str, pieces_col: str = "_piec
 
     The group is parsed once per row and both coordinates are read from it.  NULL text, or no
     group, gives NULL for both; a missing or non-numeric piece gives NULL for that coordinate.
+    Columns a query never reads are pruned, and their text is not parsed.
     """
     pieces = df.withColumn(pieces_col, coordinate_pieces(text))
     return pieces.withColumns(

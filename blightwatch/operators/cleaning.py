@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from blightwatch.functions.amounts import parse_amount
 from blightwatch.functions.casts import lenient_double, lenient_int
 from blightwatch.functions.coordinates import has_coordinate_pair, with_coordinates
+from blightwatch.functions.evaluation import evaluate_once
 from blightwatch.functions.grid import Grid, assign_buildings
 from blightwatch.settings import CITY_BOX, Box
 
@@ -65,7 +66,8 @@ def clean_violations(raw: DataFrame) -> DataFrame:
 
 def violations_in_box(clean: DataFrame, grid: Grid = Grid(), box: Box = CITY_BOX) -> DataFrame:
     """Cleaned violations whose violation point lies in the city box, with their building key."""
-    boxed = clean.filter(in_box("Violation_lat", "Violation_lng", box))
+    located = evaluate_once(clean, "Violation_lat", "Violation_lng")
+    boxed = located.filter(in_box("Violation_lat", "Violation_lng", box))
     return assign_buildings(boxed, "Violation_lat", "Violation_lng", grid)
 
 
@@ -77,7 +79,7 @@ def extract_site_points(raw: DataFrame) -> DataFrame:
 def clean_permits(raw: DataFrame, grid: Grid = Grid(), box: Box = CITY_BOX) -> DataFrame:
     """Permits whose site text holds a coordinate pair inside the city box, with building key."""
     kept = extract_site_points(raw.filter(has_coordinate_pair("site_location")))
-    boxed = kept.filter(in_box("site_lat", "site_lng", box))
+    boxed = evaluate_once(kept, "site_lat", "site_lng").filter(in_box("site_lat", "site_lng", box))
     return assign_buildings(boxed, "site_lat", "site_lng", grid)
 
 
@@ -94,7 +96,8 @@ def clean_calls(raw: DataFrame, grid: Grid = Grid(), box: Box = CITY_BOX) -> Dat
     A call with a position but no usable rating stays: it counts as a call, and the rating
     measures skip it.
     """
-    parsed = parse_call_fields(raw).dropna(how="all", subset=["lat", "lng", "rating"])
+    parsed = evaluate_once(parse_call_fields(raw), "lat", "lng", "rating")
+    parsed = parsed.dropna(how="all", subset=["lat", "lng", "rating"])
     boxed = parsed.filter(in_box("lat", "lng", box))
     return assign_buildings(boxed, "lat", "lng", grid)
 

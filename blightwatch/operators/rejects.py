@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blightwatch.functions.casts import lenient_double
 from blightwatch.functions.coordinates import has_coordinate_pair, with_coordinates
+from blightwatch.functions.evaluation import evaluate_once
 from blightwatch.operators.cleaning import in_box
 from blightwatch.settings import CITY_BOX, Box
 
@@ -27,7 +28,7 @@ def reject_reason(has_pair: Column, lat: Column, lng: Column, box: Box = CITY_BO
 
 def _rejected(df: DataFrame, feed: str, record_id: Column, reason: Column) -> DataFrame:
     tagged = df.select(F.lit(feed).alias("feed"), record_id.alias("record_id"), reason.alias("reason"))
-    return tagged.filter(F.col("reason").isNotNull())
+    return evaluate_once(tagged, "reason").filter(F.col("reason").isNotNull())
 
 
 def violation_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:

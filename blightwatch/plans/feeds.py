@@ -154,7 +154,8 @@ def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns, types and row counts of the four raw feeds."""
-    return summaries.feed_profile({feed: read_feed(spark, base_dir, feed) for feed in ("violations", "permits", "calls", "crimes")})
+    raw = {feed: read_feed(spark, base_dir, feed, spread=False) for feed in ("violations", "permits", "calls", "crimes")}
+    return summaries.feed_profile(raw)
 
 
 def approx_buildings_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:

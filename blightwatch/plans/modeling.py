@@ -37,13 +37,14 @@ def index_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.label_indices(feature_table(spark, base_dir))
 
 
-def class_counts_by_score(spark: SparkSession, base_dir: str, score: str = DEFAULT_SCORE) -> DataFrame:
-    return feature_table(spark, base_dir).select(score, "label")
-
-
 def area_under_roc(spark: SparkSession, base_dir: str, score: str = DEFAULT_SCORE) -> DataFrame:
-    """AUC of one feature column (default: total fines) against the label, over all buildings."""
-    return metrics.area_under_roc(feature_table(spark, base_dir).select(score, "label"), score)
+    """AUC of one feature column (default: total fines) against the label, over all buildings.
+
+    The (score, label) pairs are written once; the label counts and the evaluator's sort both
+    read the stored pairs instead of recomputing the feature table.
+    """
+    pairs = stored(spark, feature_table(spark, base_dir).select(score, "label"), "score_label_pairs")
+    return metrics.area_under_roc(pairs, score)
 
 
 def confusion_matrix(

@@ -12,13 +12,29 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the cluster has cores.
+
+    Parquet splits at row groups, so a feed kept in a few large row groups is read by a few
+    tasks, leaving the text parsing that follows on a few cores.  Such a scan is redistributed
+    round-robin to the default parallelism; filters and column pruning still reach the scan.
+    A large input already has more splits than cores and is left as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_feed(spark: SparkSession, base_dir: str, feed: str, spread: bool = True) -> DataFrame:
     """One raw feed ('violations', 'permits', 'calls', 'crimes') read with its declared schema.
 
     Only the columns a job uses are read: the scan is columnar and Catalyst prunes the rest.
+    With ``spread``, a scan narrower than the cluster is spread over all cores first.
     """
     table, schema = FEEDS[feed]
-    return spark.read.schema(schema).parquet(table_path(base_dir, table))
+    df = spark.read.schema(schema).parquet(table_path(base_dir, table))
+    return spread_narrow_scan(df) if spread else df
 
 
 def read_violations(spark: SparkSession, base_dir: str) -> DataFrame:

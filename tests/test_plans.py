@@ -20,6 +20,17 @@ def test_scan_reads_only_used_columns(spark, sf001):
     assert "ReadSchema: struct<MailingState:string,ViolationAddress:string>" in plan
 
 
-def test_row_counts_read_each_feed_once_and_never_shuffle_rows(spark, sf001):
+def test_row_counts_never_group_rows(spark, sf001):
     plan = _plan(feeds.row_counts(spark, sf001))
     assert "hashpartitioning" not in plan
+
+
+def test_wide_scan_is_not_spread(spark, sf001):
+    from blightwatch.sources.tables import read_feed
+
+    wide = spark.sparkContext.defaultParallelism
+    raw = read_feed(spark, sf001, "crimes", spread=False).repartition(wide + 1)
+    from blightwatch.sources.tables import spread_narrow_scan
+
+    assert spread_narrow_scan(raw) is raw
+    assert "RoundRobinPartitioning" in _plan(read_feed(spark, sf001, "crimes"))

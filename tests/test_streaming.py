@@ -11,7 +11,7 @@ from blightwatch.streaming import jobs
 
 def _arrive(spark, base, feed, folder, parts, which):
     """Append the ``which`` parts of the feed, cut by arrival order, to ``folder``."""
-    raw = read_feed(spark, base, feed).withColumn("_row", F.col("_metadata.row_index"))
+    raw = read_feed(spark, base, feed, spread=False).withColumn("_row", F.col("_metadata.row_index"))
     for i in which:
         part = raw.filter(F.col("_row") % parts == i).drop("_row")
         part.coalesce(1).write.mode("append").parquet(folder)
