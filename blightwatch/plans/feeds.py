@@ -159,9 +159,14 @@ def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_buildings_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct buildings per cleaned feed, for sizing runs."""
-    feeds = cleaned_feeds(spark, base_dir)
-    return summaries.approx_distinct_per_feed(feeds, "building", rsd=0.01)
+    """Estimated distinct buildings per cleaned feed, for sizing runs.
+
+    The sketch hashes the centre decimals, which name a building one-to-one, so no key text is
+    formatted per row.
+    """
+    centre = F.when(F.col("building_lat").isNotNull(), F.struct("building_lat", "building_lng"))
+    centres = {feed: df.select(centre.alias("centre")) for feed, df in cleaned_feeds(spark, base_dir).items()}
+    return summaries.approx_distinct_per_feed(centres, "centre", rsd=0.01)
 
 
 def preview_violations(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
