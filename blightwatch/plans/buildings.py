@@ -41,6 +41,12 @@ def feature_table(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> Da
     return rollups.building_features(feeds["violations"], feeds["permits"], feeds["calls"], feeds["crimes"])
 
 
+def building_features_joined(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table by rollups and joins on the building key, a cross-check of the main plan."""
+    feeds = cleaned_feeds(spark, base_dir)
+    return rollups.building_features_by_joins(feeds["violations"], feeds["permits"], feeds["calls"], feeds["crimes"])
+
+
 def building_features(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the labelled feature table and return the stored rows."""
     return stored(spark, feature_table(spark, base_dir), "building_features", path)

@@ -308,3 +308,5 @@ FEED_PROFILE = """SELECT feed, column_name, position::INTEGER AS position, data_
   FROM information_schema.columns
   WHERE table_name IN ('blight_violations', 'demolition_permits', 'service_calls', 'crime_reports')
 ) s USING (feed)"""
+
+FEED_REJECT_COUNTS = f"SELECT feed, reason, count(*)::BIGINT AS rows FROM ({FEED_REJECTS}) GROUP BY ALL"

@@ -49,6 +49,8 @@ CASES = {
     "avg_judgment_by_street_number": (charts.avg_judgment_by_street_number, sql.AVG_JUDGMENT_BY_STREET_NUMBER),
     "rating_histogram": (charts.rating_histogram, sql.RATING_HISTOGRAM),
     "violations_per_building": (charts.violations_per_building, sql.VIOLATIONS_PER_BUILDING),
+    "building_features_joined": (buildings.building_features_joined, sql.BUILDING_FEATURES),
+    "feed_reject_counts": (feeds.feed_reject_counts, sql.FEED_REJECT_COUNTS),
 }
 
 
