@@ -37,11 +37,19 @@ BUILDING_COLUMNS = ("building", "building_lat", "building_lng")
 
 
 def in_box(lat: Column | str, lng: Column | str, box: Box = CITY_BOX) -> Column:
-    """True when the point lies in the inclusive box; NULL and NaN coordinates give False."""
+    """True when the point lies in the inclusive box; NaN gives False and NULL gives NULL.
+
+    As a filter, NULL drops the row like False; kept as plain comparisons, the test on stored
+    double columns reaches the parquet scan, which skips row groups outside the box.
+    """
     lat = F.col(lat) if isinstance(lat, str) else lat
     lng = F.col(lng) if isinstance(lng, str) else lng
-    inside = lat.between(box.lat_min, box.lat_max) & lng.between(box.lng_min, box.lng_max)
-    return F.coalesce(inside, F.lit(False))
+    return lat.between(box.lat_min, box.lat_max) & lng.between(box.lng_min, box.lng_max)
+
+
+def known_in_box(lat: Column | str, lng: Column | str, box: Box = CITY_BOX) -> Column:
+    """``in_box`` with NULL coordinates counted as outside (False)."""
+    return F.coalesce(in_box(lat, lng, box), F.lit(False))
 
 
 def parse_amounts(df: DataFrame, columns=AMOUNT_COLUMNS) -> DataFrame:

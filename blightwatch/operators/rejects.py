@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blightwatch.functions.casts import lenient_double
 from blightwatch.functions.coordinates import has_coordinate_pair, with_coordinates
 from blightwatch.functions.evaluation import evaluate_once
-from blightwatch.operators.cleaning import in_box
+from blightwatch.operators.cleaning import known_in_box
 from blightwatch.settings import CITY_BOX, Box
 
 REJECT_COLUMNS = ("feed", "record_id", "reason")
@@ -22,7 +22,7 @@ def reject_reason(has_pair: Column, lat: Column, lng: Column, box: Box = CITY_BO
     """'no_coordinates', 'outside_box', or NULL for a row that is kept."""
     return (
         F.when(~has_pair | lat.isNull() | lng.isNull(), F.lit("no_coordinates"))
-        .when(~in_box(lat, lng, box), F.lit("outside_box"))
+        .when(~known_in_box(lat, lng, box), F.lit("outside_box"))
     )
 
 
