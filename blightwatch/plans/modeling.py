@@ -75,7 +75,7 @@ def fit_models(spark: SparkSession, base_dir: str, model_dir: str | None = None,
     paths = {}
     for name, fit in fitted.items():
         paths[name] = f"{base}/{name}"
-        fit.model.write().overwrite().save(paths[name])
+        fit.model.write().save(paths[name])
     return ModelRun(training=training, fitted=fitted, paths=paths)
 
 

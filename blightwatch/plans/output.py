@@ -12,8 +12,11 @@ from blightwatch.session import fresh_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as parquet at ``path`` (replacing it) and return the path."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as parquet at ``path`` and return the path.
+
+    The write fails if ``path`` already holds data: a job never deletes a folder it was given.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

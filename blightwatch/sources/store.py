@@ -1,9 +1,9 @@
 """An upsert store of current rows per key, kept as parquet files in batches.
 
-Each merge writes its rows under ``<path>/batch_id=<n>``, replacing only that batch's folder,
-so a retried or repeated merge of batch ``n`` leaves the same files.  Readers resolve the
-current row per key across batches with one aggregation (newest batch, or newest by a
-record's own order columns).  This is the merge-on-read layout of table formats with MERGE;
+Each merge appends its rows under ``<path>/batch_id=<n>``.  Readers resolve the current row per
+key across batches with one aggregation (newest batch, or newest by a record's own order
+columns), which also collapses exact copies: a retried or repeated merge of batch ``n`` writes
+the same rows again, so it changes nothing, and nothing stored is ever deleted.  This is the merge-on-read layout of table formats with MERGE;
 with such a format on the cluster, its MERGE statement can take the place of this module.
 """
 
@@ -20,8 +20,8 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch of rows; writing the same batch again replaces it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Store one batch of rows; storing the same batch again adds only copies readers collapse."""
+    df.write.mode("append").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

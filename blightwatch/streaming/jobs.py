@@ -9,8 +9,8 @@ from their checkpoints.
   each micro-batch visible exactly once.
 - Rollups keep their running aggregates in Spark's state store (checkpointed with the query)
   and emit, per micro-batch, the full current values of the buildings that changed.  Those
-  rows are upserted into a stored table keyed by building: each micro-batch writes its own
-  batch folder, so a batch replayed after a failure rewrites the same folder.
+  rows are upserted into a stored table keyed by building: each micro-batch appends to its own
+  batch folder, and a batch replayed after a failure only adds copies that readers collapse.
 """
 
 from __future__ import annotations

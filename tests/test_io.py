@@ -68,7 +68,7 @@ def test_calls_merge_in_batches_equals_one_merge(spark, sf001):
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
 
 
-def test_store_batch_rewrite_is_idempotent(spark):
+def test_store_batch_replay_is_idempotent(spark):
     path = fresh_path(spark, "store")
     df = spark.createDataFrame([("a", 1), ("b", 2)], "building string, n int")
     store.write_batch(df, path, 0)
@@ -76,3 +76,16 @@ def test_store_batch_rewrite_is_idempotent(spark):
     store.write_batch(spark.createDataFrame([("a", 5)], "building string, n int"), path, 1)
     got = {r.building: r.n for r in store.current_rows(spark, path, "building").collect()}
     assert got == {"a": 5, "b": 2}
+
+
+def test_written_tables_never_replace_a_given_folder(spark):
+    import pytest
+
+    from blightwatch.plans.output import write_table
+
+    path = fresh_path(spark, "given")
+    df = spark.createDataFrame([(1,)], "x int")
+    write_table(df, path)
+    with pytest.raises(Exception):
+        write_table(df, path)
+    assert spark.read.parquet(path).count() == 1
