@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blightwatch.functions.grid import Grid, assign_buildings, with_grid_cells
+from blightwatch.functions.grid import Grid, with_grid_cells
 from blightwatch.operators import cleaning, rejects, summaries
 from blightwatch.operators.latest import latest_per_key
 from blightwatch.plans.output import stored

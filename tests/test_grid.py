@@ -95,3 +95,50 @@ def test_trunc_centre_is_one_of_two_cells(spark, points):
         # cutting toward zero moves the centre at most 1.5 steps per axis from the point
         assert abs(row.building_lat - lat) <= Decimal("0.00015")
         assert abs(row.building_lng - lng) <= Decimal("0.00015")
+
+
+def _brute_force(lat: float, lng: float, rounding: str):
+    """The grid rule in plain decimal arithmetic on each double's shortest printed form."""
+    from decimal import ROUND_DOWN, ROUND_FLOOR
+
+    s, h = Decimal("0.0001"), Decimal("0.00005")
+    mode = ROUND_DOWN if rounding == "trunc" else ROUND_FLOOR
+
+    def cut(x):
+        return x.quantize(Decimal(1), rounding=mode)
+
+    a, b = Decimal(repr(lat)), Decimal(repr(lng))
+    g0 = (cut(a / s) * s + h, cut(b / s) * s + h)
+    g1 = (cut((a + h) / s) * s, cut((b + h) / s) * s)
+    d0 = abs(g0[0] - a) + abs(g0[1] - b)
+    d1 = abs(g1[0] - a) + abs(g1[1] - b)
+    lat_c, lng_c = g0 if d0 <= d1 else g1
+    return f"{lat_c:.5f}", f"{lng_c:.5f}"
+
+
+def _hard_points(seed: int, n: int):
+    """Random city points with 4 to 14 decimals, points on grid lines, and exact ties."""
+    import random
+
+    rng = random.Random(seed)
+    points = []
+    for _ in range(n):
+        digits = rng.choice([4, 5, 6, 7, 10, 14])
+        lat = round(rng.uniform(42.257, 42.453), digits)
+        lng = round(rng.uniform(-83.308, -82.896), digits)
+        points.append((lat, lng))
+    for _ in range(n // 4):
+        base_lat = round(rng.uniform(42.26, 42.45), 4)
+        base_lng = round(rng.uniform(-83.30, -82.90), 4)
+        points.append((base_lat, base_lng))
+        points.append((round(base_lat + 0.000025, 6), round(base_lng - 0.000025, 6)))
+        points.append((round(base_lat + 0.00005, 5), round(base_lng - 0.00005, 5)))
+    return points
+
+
+@pytest.mark.parametrize("rounding", ["trunc", "floor"])
+def test_grid_equals_decimal_brute_force(spark, rounding):
+    points = _hard_points(11 if rounding == "trunc" else 12, 400)
+    rows = _assign(spark, points, Grid(rounding=rounding))
+    for row, (lat, lng) in zip(rows, points):
+        assert (str(row.building_lat), str(row.building_lng)) == _brute_force(lat, lng, rounding), (lat, lng)

@@ -1,7 +1,6 @@
 """Money, coordinate and lenient-cast parsing, on hand-made values including odd ones."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from blightwatch.functions.amounts import parse_amount
 from blightwatch.functions.casts import lenient_double, lenient_int
@@ -73,4 +72,14 @@ def test_parsing_stays_in_the_jvm(spark):
     df = spark.createDataFrame([("$1.00", "(1, 2)")], "a string, t string")
     plan = with_coordinates(df.select(parse_amount("a").alias("a"), "t"), "t", "x", "y")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    assert F is not None
+
+
+def test_city_box_is_inclusive_and_drops_null_and_nan(spark):
+    from blightwatch.operators.cleaning import in_box, known_in_box
+
+    rows = [(42.257, -83.0), (42.453, -82.896), (42.2569999, -83.0), (None, -83.0), (float("nan"), -83.0), (42.3, -83.308)]
+    df = spark.createDataFrame(rows, "lat double, lng double")
+    kept = df.filter(in_box("lat", "lng")).collect()
+    assert sorted((r.lat, r.lng) for r in kept) == [(42.257, -83.0), (42.3, -83.308), (42.453, -82.896)]
+    flags = [r.k for r in df.select(known_in_box("lat", "lng").alias("k")).collect()]
+    assert flags == [True, True, False, False, False, True]
