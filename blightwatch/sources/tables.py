@@ -12,16 +12,24 @@ def table_path(base_dir: str, table: str) -> str:
     return f"{base_dir.rstrip('/')}/{table}.parquet"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer input splits than the cluster has cores.
+# A scan of at most this many input splits (about 1 GB at the default 128 MB split size) may be
+# spread over the cluster; larger scans are never shuffled for parallelism.
+NARROW_SPLITS = 8
 
-    Parquet splits at row groups, so a feed kept in a few large row groups is read by a few
-    tasks, leaving the text parsing that follows on a few cores.  Such a scan is redistributed
-    round-robin to the default parallelism; filters and column pruning still reach the scan.
-    A large input already has more splits than cores and is left as it is, with no shuffle.
+
+def spread_narrow_scan(df: DataFrame, max_splits: int = NARROW_SPLITS) -> DataFrame:
+    """Spread a small scan over all cores when it has fewer input splits than there are cores.
+
+    Parquet splits at row groups, so a small feed kept in one or two row groups is read by one
+    or two tasks, leaving the text parsing that follows on a few cores.  Such a scan (at most
+    ``max_splits`` splits) is redistributed round-robin to the default parallelism; filters and
+    column pruning still reach the scan, so only the columns used move.  Any larger input is
+    left as it is: its splits already spread the work, and the extra shuffle would grow with
+    the data.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    splits = df.rdd.getNumPartitions()
+    if splits < target and splits <= max_splits:
         return df.repartition(target)
     return df
 

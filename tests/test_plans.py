@@ -34,3 +34,5 @@ def test_wide_scan_is_not_spread(spark, sf001):
 
     assert spread_narrow_scan(raw) is raw
     assert "RoundRobinPartitioning" in _plan(read_feed(spark, sf001, "crimes"))
+    narrow = read_feed(spark, sf001, "crimes", spread=False)
+    assert spread_narrow_scan(narrow, max_splits=0) is narrow
