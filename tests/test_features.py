@@ -197,3 +197,17 @@ def test_rollup_sums_match_feeds(spark, odd):
     assert buildings.rollup_calls(spark, odd).agg(F.sum("calls_count")).first()[0] == cleaned["calls"].count()
     assert buildings.rollup_demolitions(spark, odd).agg(F.sum("demolition_count")).first()[0] == cleaned["permits"].count()
     assert buildings.rollup_violations(spark, odd).agg(F.sum("blights_count")).first()[0] == cleaned["violations"].count()
+
+
+def test_hot_building_with_a_third_of_rows(spark):
+    """One default geocode point holding a third of all crimes is rolled up exactly, and every
+    rollup aggregates inside each task before its single shuffle."""
+    hot = [(i, 42.33125, -83.04625) for i in range(300)]
+    spread_out = [(1000 + i, 42.3 + (i % 97) * 0.001, -83.2 + (i // 97) * 0.001) for i in range(600)]
+    crimes = cleaning.clean_crimes(_crimes(spark, hot + spread_out).repartition(6))
+    rolled = rollups.rollup_crimes(crimes)
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 1
+    counts = {r.building: r.crimes_count for r in rolled.collect()}
+    assert max(counts.values()) == 300
+    assert sum(counts.values()) == 900
