@@ -101,7 +101,6 @@ def cross_validated_fit(model: str, train: DataFrame, folds: int = CV_FOLDS, see
         numFolds=folds,
         foldCol="fold",
         seed=seed,
-        parallelism=min(folds, 4),
     )
     fitted: CrossValidatorModel = cv.fit(with_folds)
     return FittedModel(name=model, model=fitted.bestModel, cv_auc=float(fitted.avgMetrics[0]), folds=folds)

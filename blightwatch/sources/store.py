@@ -36,3 +36,13 @@ def current_rows(spark: SparkSession, path: str, key: str, order: Sequence[str]
     if order:
         return latest_per_key(stored.drop(BATCH_COLUMN), key, list(order), columns)
     return latest_per_key(stored, key, [BATCH_COLUMN], columns)
+
+
+def snapshot(spark: SparkSession, path: str, key: str, target: str, order: Sequence[str] | None = None) -> DataFrame:
+    """Write the current rows of the store at ``path`` as a plain table at ``target``.
+
+    Reads of the store grow with its batches; a snapshot holds one row per key and can be read
+    directly, or seed a new store.  ``target`` must be a new path; nothing is deleted.
+    """
+    current_rows(spark, path, key, order).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

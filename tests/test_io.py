@@ -78,6 +78,14 @@ def test_store_batch_replay_is_idempotent(spark):
     assert got == {"a": 5, "b": 2}
 
 
+def test_snapshot_holds_current_rows(spark):
+    path = fresh_path(spark, "store")
+    store.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "building string, n int"), path, 0)
+    store.write_batch(spark.createDataFrame([("a", 3)], "building string, n int"), path, 1)
+    snap = store.snapshot(spark, path, "building", fresh_path(spark, "snapshot"))
+    assert {r.building: r.n for r in snap.collect()} == {"a": 3, "b": 2}
+
+
 def test_written_tables_never_replace_a_given_folder(spark):
     import pytest
 
