@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blightwatch.operators.sampling import bernoulli_sample
+from blightwatch.operators.sampling import bernoulli_sample, keyed_sample
 from blightwatch.settings import CALL_MAP, CRIME_MAP, DEMOLITION_MAP, SEED, VIOLATION_MAP
 
 MAP_COLUMNS = ("lat", "lng", "value", "group")
@@ -20,14 +20,23 @@ CRIME_SIZE = 10.0
 
 
 def map_points(
-    df: DataFrame, lat: str, lng: str, value: Column, group: str, fraction: float, cap: int, seed: int = SEED
+    df: DataFrame,
+    lat: str,
+    lng: str,
+    value: Column,
+    group: str,
+    fraction: float,
+    cap: int,
+    seed: int = SEED,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """A Bernoulli sample of located rows as map points, at most ``cap`` of them.
 
     The sample runs inside each task; the cap keeps at most ``cap`` rows per task before the
-    final merge, so the layer never grows with the input.
+    final merge, so the layer never grows with the input.  With ``keys``, the sample is drawn
+    from a hash of those columns and does not depend on partitioning.
     """
-    sampled = bernoulli_sample(df, fraction, seed)
+    sampled = keyed_sample(df, fraction, seed, *keys) if keys else bernoulli_sample(df, fraction, seed)
     points = sampled.select(
         F.col(lat).cast("double").alias("lat"),
         F.col(lng).cast("double").alias("lng"),

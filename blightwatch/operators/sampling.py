@@ -15,6 +15,18 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def keyed_sample(df: DataFrame, fraction: float, seed: int, *keys: str, salt: str = "sample") -> DataFrame:
+    """Keep each row with probability ``fraction``, drawn from a hash of its key columns.
+
+    The same keys, fraction and seed keep the same rows however the input is partitioned, so
+    a rerun or a retried task selects exactly the same rows.  Rows with equal keys are kept or
+    dropped together; pass enough columns to tell rows apart.
+    """
+    if fraction >= 1.0:
+        return df
+    return df.filter(hash_uniform(salt, seed, *keys) < F.lit(fraction))
+
+
 def hash_uniform(salt: str, seed: int, *keys: Column | str) -> Column:
     """A number in [0, 1) drawn from the keys: the same keys, salt and seed give the same draw.
 

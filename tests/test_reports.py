@@ -126,3 +126,14 @@ def test_preview_is_a_sub_multiset(spark, sf001):
     assert preview.count() == 5
     cols = preview.columns
     assert preview.exceptAll(feeds.cleaned_violations(spark, sf001).select(*cols)).count() == 0
+
+
+def test_keyed_sample_ignores_partitioning(spark):
+    from blightwatch.operators.sampling import keyed_sample
+
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    a = keyed_sample(df, 0.05, 0, "k")
+    b = keyed_sample(df.repartition(7), 0.05, 0, "k")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert _within(a.count(), 20000, 0.05)
+    assert keyed_sample(df, 0.05, 1, "k").exceptAll(a).count() > 0
