@@ -90,15 +90,11 @@ def compare_models(spark: SparkSession, base_dir: str, model_dir: str | None = N
     rows = []
     for name in models.MODELS:
         scored = holdout_scores(run, name)
-        counts = {
-            (r["label"], r["prediction"]): r["count"]
-            for r in metrics.confusion_counts(scored, "prediction").collect()
-        }
-        positives, negatives = metrics.label_counts(scored)
-        auc = metrics.exact_auc(scored, "probability") if positives and negatives else None
-        rows.append(
-            (name, positives + negatives, auc, counts[(0.0, 0.0)], counts[(0.0, 1.0)], counts[(1.0, 0.0)], counts[(1.0, 1.0)])
-        )
+        cells = metrics.confusion_counts(scored, "prediction").collect()
+        counts = {(r["label"], r["prediction"]): r["count"] for r in cells}
+        tn, fp, fn, tp = counts[(0.0, 0.0)], counts[(0.0, 1.0)], counts[(1.0, 0.0)], counts[(1.0, 1.0)]
+        auc = metrics.exact_auc(scored, "probability") if (fn + tp) and (tn + fp) else None
+        rows.append((name, tn + fp + fn + tp, auc, tn, fp, fn, tp))
     run.training.unpersist()
     return spark.createDataFrame(
         rows, "model string, test_rows bigint, auc double, tn bigint, fp bigint, fn bigint, tp bigint"
@@ -142,12 +138,13 @@ def score_buildings(spark: SparkSession, base_dir: str, model_path: str | None =
 
     Without a stored model, both models are first fitted and stored as ``compare_models`` does.
     """
+    run = None
     if model_path is None:
         run = fit_models(spark, base_dir)
         model_path, training = run.paths["logistic_regression"], run.training
     else:
         training = models.assemble_features(building_features(spark, base_dir))
     scored = score_with_stored_model(spark, model_path, training, path)
-    if model_path is not None and training.is_cached:
-        training.unpersist()
+    if run is not None:
+        run.training.unpersist()
     return scored.select("id", "probability", "prediction")
