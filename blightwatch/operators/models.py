@@ -66,6 +66,7 @@ def random_forest(trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: in
 
 
 def estimator(model: str) -> Pipeline:
+    """The untrained pipeline of a model by name ('logistic_regression' or 'random_forest')."""
     if model == "logistic_regression":
         return logistic_regression()
     if model == "random_forest":

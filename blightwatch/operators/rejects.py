@@ -32,23 +32,27 @@ def _rejected(df: DataFrame, feed: str, record_id: Column, reason: Column) -> Da
 
 
 def violation_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Violations without a usable pair in the address text, or with the point outside the box."""
     located = with_coordinates(raw, "ViolationAddress", "_lat", "_lng")
     reason = reject_reason(has_coordinate_pair("ViolationAddress"), F.col("_lat"), F.col("_lng"), box)
     return _rejected(located, "violations", F.col("TicketID").cast("string"), reason)
 
 
 def permit_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Permits without a usable pair in the site text, or with the site outside the box."""
     located = with_coordinates(raw, "site_location", "_lat", "_lng")
     reason = reject_reason(has_coordinate_pair("site_location"), F.col("_lat"), F.col("_lng"), box)
     return _rejected(located, "permits", F.col("PERMIT_NO"), reason)
 
 
 def call_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """311 calls whose position text is not a number, or lies outside the box."""
     reason = reject_reason(F.lit(True), lenient_double("lat"), lenient_double("lng"), box)
     return _rejected(raw, "calls", F.col("ticket_id").cast("string"), reason)
 
 
 def crime_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
+    """Crime reports without a position, or with one outside the box (sentinels included)."""
     reason = reject_reason(F.lit(True), F.col("LAT"), F.col("LON"), box)
     return _rejected(raw, "crimes", F.col("CASEID").cast("string"), reason)
 

@@ -20,18 +20,22 @@ from blightwatch.plans.output import stored, write_table
 
 
 def rollup_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-box violations per building, with the sum, mean, minimum and maximum fine."""
     return rollups.rollup_violations(boxed_violations(spark, base_dir))
 
 
 def rollup_demolitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demolition permit rows per building."""
     return rollups.rollup_demolitions(cleaned_permits(spark, base_dir))
 
 
 def rollup_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """311 calls per building, with the mean, minimum and maximum rating."""
     return rollups.rollup_calls(cleaned_calls(spark, base_dir))
 
 
 def rollup_crimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crime report rows per building."""
     return rollups.rollup_crimes(cleaned_crimes(spark, base_dir))
 
 
@@ -74,6 +78,7 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry point: write the feature table of a feeds folder to an output path."""
     parser = argparse.ArgumentParser(description="Write the labelled building feature table.")
     parser.add_argument("feeds", help="folder holding the four raw feed tables")
     parser.add_argument("output", help="where to write the feature table (parquet)")

@@ -58,18 +58,22 @@ def violations_per_building(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def map_points_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map layer of in-box violations: a 0.8% sample sized by fine, at most 2000 points."""
     return mapping.violation_points(boxed_violations(spark, base_dir))
 
 
 def map_points_demolitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map layer of cleaned permits: every row as a fixed-size point, at most 1000."""
     return mapping.demolition_points(cleaned_permits(spark, base_dir))
 
 
 def map_points_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map layer of cleaned 311 calls: a 5% sample sized by rating, at most 1000 points."""
     return mapping.call_points(cleaned_calls(spark, base_dir))
 
 
 def map_points_crimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map layer of cleaned crime reports: a 2% sample of fixed-size points, at most 1000."""
     return mapping.crime_points(cleaned_crimes(spark, base_dir))
 
 

@@ -21,22 +21,27 @@ FLOOR_GRID = Grid(rounding="floor")
 
 
 def cleaned_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located violations with parsed amounts and points (lazy; nothing is written)."""
     return cleaning.clean_violations(read_violations(spark, base_dir))
 
 
 def boxed_violations(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
+    """In-box violations with their building key (lazy)."""
     return cleaning.violations_in_box(cleaned_violations(spark, base_dir), grid)
 
 
 def cleaned_permits(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
+    """In-box permits with their building key (lazy)."""
     return cleaning.clean_permits(read_permits(spark, base_dir), grid)
 
 
 def cleaned_calls(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
+    """In-box 311 calls with parsed fields and building key (lazy)."""
     return cleaning.clean_calls(read_calls(spark, base_dir), grid)
 
 
 def cleaned_crimes(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
+    """In-box crime reports with their building key (lazy)."""
     return cleaning.clean_crimes(read_crimes(spark, base_dir), grid)
 
 

@@ -80,6 +80,7 @@ def fit_models(spark: SparkSession, base_dir: str, model_dir: str | None = None,
 
 
 def holdout_scores(run: ModelRun, model: str) -> DataFrame:
+    """Probability of label 1 and prediction of one fitted model for each test building."""
     test = run.training.filter(F.col("split") == "test")
     return models.score(run.fitted[model].model, test)
 

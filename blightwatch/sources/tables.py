@@ -46,16 +46,20 @@ def read_feed(spark: SparkSession, base_dir: str, feed: str, spread: bool = True
 
 
 def read_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw violations table."""
     return read_feed(spark, base_dir, "violations")
 
 
 def read_permits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw demolition permits table."""
     return read_feed(spark, base_dir, "permits")
 
 
 def read_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw 311 calls table."""
     return read_feed(spark, base_dir, "calls")
 
 
 def read_crimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw crime reports table."""
     return read_feed(spark, base_dir, "crimes")

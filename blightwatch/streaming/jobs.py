@@ -16,7 +16,6 @@ from their checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blightwatch.operators import cleaning, rollups
@@ -124,7 +123,3 @@ def building_features(
     )
     _run(query)
     return current_table(spark, table_path).select(*rollups.FEATURE_TABLE_COLUMNS)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
