@@ -9,18 +9,6 @@ from pyspark.sql import functions as F
 _AUC_SCHEMA = "score_column string, auc double, positives bigint, negatives bigint"
 
 
-def area_under_roc_value(df: DataFrame, score: str, label: str = "label") -> float | None:
-    """Exact AUC of ``score`` against a 0/1 ``label``; ties count one half; None without both labels.
-
-    Spark's evaluator sorts the distinct scores across the cluster and sums the curve per
-    partition; with ``numBins=0`` it keeps every distinct score, so the area is exact.
-    """
-    counts = label_counts(df, label)
-    if not counts[0] or not counts[1]:
-        return None
-    return exact_auc(df, score, label)
-
-
 def label_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
     """(positives, negatives): rows with label 1.0 and with label 0.0."""
     row = df.agg(
@@ -30,7 +18,12 @@ def label_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
 
 
 def exact_auc(df: DataFrame, score: str, label: str = "label") -> float:
-    """AUC by Spark's evaluator over every distinct score; the input must hold both labels."""
+    """Exact AUC of ``score`` against a 0/1 ``label``; the input must hold both labels.
+
+    Spark's evaluator sorts the distinct scores across the cluster and sums the curve per
+    partition; with ``numBins=0`` it keeps every distinct score, so tied scores count one half
+    and the area is exact.  Only the area comes back to the driver.
+    """
     scored = df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC", numBins=0
