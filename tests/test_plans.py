@@ -36,3 +36,15 @@ def test_wide_scan_is_not_spread(spark, sf001):
     assert "RoundRobinPartitioning" in _plan(read_feed(spark, sf001, "crimes"))
     narrow = read_feed(spark, sf001, "crimes", spread=False)
     assert spread_narrow_scan(narrow, max_splits=0) is narrow
+
+
+def test_scoring_stays_in_the_jvm(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from blightwatch.operators import models
+
+    rows = [(f"b{i}", Vectors.dense([float(i % 5), 1.0]), float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, ["id", "features", "label"])
+    fitted = models.logistic_regression().fit(df)
+    plan = _plan(models.score(fitted, df))
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
