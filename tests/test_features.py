@@ -211,3 +211,14 @@ def test_hot_building_with_a_third_of_rows(spark):
     counts = {r.building: r.crimes_count for r in rolled.collect()}
     assert max(counts.values()) == 300
     assert sum(counts.values()) == 900
+
+
+def test_command_line_job_writes_the_feature_table(spark, sf001):
+    from blightwatch.plans import buildings
+    from blightwatch.session import fresh_path
+
+    out = fresh_path(spark, "cli_features")
+    buildings.main([sf001, out])
+    written = spark.read.parquet(out)
+    expected = buildings.feature_table(spark, sf001)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
