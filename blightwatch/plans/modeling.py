@@ -6,6 +6,7 @@ the small training set is cached for the iterative fits and released afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -65,12 +66,18 @@ class ModelRun:
 
 
 def fit_models(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> ModelRun:
-    """Fit both models under cross-validation on the train split and store them."""
+    """Fit both models under cross-validation on the train split and store them.
+
+    The two cross-validations are independent, so they are submitted from two threads and
+    their Spark jobs share the cluster instead of waiting for each other.
+    """
     features = building_features(spark, base_dir)
     training = models.split_training_set(models.assemble_features(features), seed)
     training = stored(spark, training, "training_set").cache()
     train = training.filter(F.col("split") == "train")
-    fitted = {name: models.cross_validated_fit(name, train, seed=seed) for name in models.MODELS}
+    with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
+        futures = {name: pool.submit(models.cross_validated_fit, name, train, seed=seed) for name in models.MODELS}
+        fitted = {name: future.result() for name, future in futures.items()}
     base = model_dir or fresh_path(spark, "models")
     paths = {}
     for name, fit in fitted.items():
