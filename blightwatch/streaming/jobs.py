@@ -15,6 +15,8 @@ from their checkpoints.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +25,36 @@ from blightwatch.sources import store
 from blightwatch.sources.schemas import FEEDS
 
 
+# State store providers a rollup may ask for; RocksDB keeps large state off the JVM heap.
+STATE_STORES = {
+    "default": None,
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _state_store(spark: SparkSession, name: str):
+    """Start queries with the named state store, then give the caller's setting back.
+
+    A query runs on a copy of the session taken when it starts, and its checkpoint records the
+    provider, so restarts keep it.
+    """
+    provider = STATE_STORES[name]
+    if provider is None:
+        yield
+        return
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)
+
+
 def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files: int = 1) -> DataFrame:
     """A feed folder as a stream of rows, at most ``max_files`` new files per micro-batch."""
     _, schema = FEEDS[feed]
@@ -57,14 +89,15 @@ def clean_violations(spark: SparkSession, source_dir: str, table_path: str, chec
     return spark.read.parquet(table_path)
 
 
-def _maintain(rolled: DataFrame, table_path: str, checkpoint: str) -> None:
-    query = (
-        rolled.writeStream.outputMode("update")
-        .foreachBatch(_upsert_batches(table_path))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def _maintain(rolled: DataFrame, table_path: str, checkpoint: str, state_store: str = "default") -> None:
+    with _state_store(rolled.sparkSession, state_store):
+        query = (
+            rolled.writeStream.outputMode("update")
+            .foreachBatch(_upsert_batches(table_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(query)
 
 
@@ -73,17 +106,21 @@ def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     return store.current_rows(spark, table_path, "building")
 
 
-def rollup_violations(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def rollup_violations(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1, state_store: str = "default"
+) -> DataFrame:
     """Keep the per-building violation rollup current as violation files arrive."""
     boxed = cleaning.violations_in_box(cleaning.clean_violations(feed_stream(spark, source_dir, "violations", max_files)))
-    _maintain(rollups.rollup_violations(boxed), table_path, checkpoint)
+    _maintain(rollups.rollup_violations(boxed), table_path, checkpoint, state_store)
     return current_table(spark, table_path)
 
 
-def rollup_calls(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def rollup_calls(
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1, state_store: str = "default"
+) -> DataFrame:
     """Keep the per-building 311 call rollup current as call files arrive."""
     calls = cleaning.clean_calls(feed_stream(spark, source_dir, "calls", max_files))
-    _maintain(rollups.rollup_calls(calls), table_path, checkpoint)
+    _maintain(rollups.rollup_calls(calls), table_path, checkpoint, state_store)
     return current_table(spark, table_path)
 
 
@@ -93,6 +130,7 @@ def building_features(
     table_path: str,
     checkpoint: str,
     max_files: dict[str, int] | None = None,
+    state_store: str = "default",
 ) -> DataFrame:
     """Keep the labelled feature table current while all four feeds arrive at their own pace.
 
@@ -114,12 +152,13 @@ def building_features(
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(rollups.feature_rows(batch), table_path, batch_id)
 
-    query = (
-        measures.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _state_store(spark, state_store):
+        query = (
+            measures.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     _run(query)
     return current_table(spark, table_path).select(*rollups.FEATURE_TABLE_COLUMNS)

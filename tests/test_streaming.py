@@ -53,3 +53,15 @@ def test_feature_table_stream_matches_batch(spark, odd):
         _arrive(spark, odd, feed, folders[feed], 2, [0])
     streamed = jobs.building_features(spark, folders, table, ckpt)
     assert _same(streamed, buildings.feature_table(spark, odd).select(*rollups.FEATURE_TABLE_COLUMNS))
+
+
+def test_rollup_on_rocksdb_state_matches_batch_and_leaves_session_setting(spark, odd):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    src, table, ckpt = (fresh_path(spark, n) for n in ("calls", "table", "ckpt"))
+    _arrive(spark, odd, "calls", src, 2, [0])
+    jobs.rollup_calls(spark, src, table, ckpt, state_store="rocksdb")
+    _arrive(spark, odd, "calls", src, 2, [1])
+    streamed = jobs.rollup_calls(spark, src, table, ckpt, state_store="rocksdb")
+    assert _same(streamed, buildings.rollup_calls(spark, odd))
+    assert spark.conf.get(key, None) == before
