@@ -1,6 +1,8 @@
 """Money, coordinate and lenient-cast parsing, on hand-made values including odd ones."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from blightwatch.functions.amounts import parse_amount
 from blightwatch.functions.casts import lenient_double, lenient_int
@@ -83,3 +85,58 @@ def test_city_box_is_inclusive_and_drops_null_and_nan(spark):
     assert sorted((r.lat, r.lng) for r in kept) == [(42.257, -83.0), (42.3, -83.308), (42.453, -82.896)]
     flags = [r.k for r in df.select(known_in_box("lat", "lng").alias("k")).collect()]
     assert flags == [True, True, False, False, False, True]
+
+
+def _amount_by_rule(text):
+    """The money rule stated directly: the first digit run, thousands commas dropped, else NULL."""
+    import re
+
+    if text is None:
+        return None
+    match = re.search(r"[0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?", text)
+    if not match:
+        return None
+    groups = match.group(0).split(".")[0].split(",")[1:]
+    if any(len(g) != 3 for g in groups):
+        return None
+    return float(match.group(0).replace(",", ""))
+
+
+def _coordinates_by_rule(text):
+    """The coordinate rule stated directly: first same-line bracket group, brackets removed,
+    split at commas, pieces 1 and 2 trimmed and read as numbers."""
+    import re
+
+    def number(piece):
+        try:
+            return float(piece.strip()) if piece.strip() else None
+        except ValueError:
+            return None
+
+    if text is None:
+        return None, None
+    match = re.search(r"\([^\n]*?\)", text)
+    if not match:
+        return None, None
+    pieces = match.group(0).replace("(", "").replace(")", "").split(",")
+    return number(pieces[0]), number(pieces[1]) if len(pieces) > 1 else None
+
+
+money_text = st.text(alphabet="0123456789,.$- a", max_size=14)
+address_text = st.text(alphabet="0123456789,.-() \nx", max_size=18)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(money_text, min_size=1, max_size=60))
+def test_amounts_follow_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_amount("t").alias("v")).collect()]
+    assert got == [_amount_by_rule(t) for t in texts]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(address_text, min_size=1, max_size=60))
+def test_coordinates_follow_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.a, r.b) for r in with_coordinates(df, "t", "a", "b").select("a", "b").collect()]
+    assert got == [_coordinates_by_rule(t) for t in texts]
