@@ -140,3 +140,35 @@ def test_coordinates_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.a, r.b) for r in with_coordinates(df, "t", "a", "b").select("a", "b").collect()]
     assert got == [_coordinates_by_rule(t) for t in texts]
+
+
+def _int_by_rule(text):
+    import re
+
+    if text is None:
+        return None
+    s = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?[0-9]+", s):
+        return None
+    value = int(s)
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def _double_by_rule(text):
+    import re
+
+    if text is None:
+        return None
+    s = text.strip(" \t\n\r\f\v")
+    return float(s) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", s) else None
+
+
+rating_text = st.one_of(st.none(), st.text(alphabet="0123456789+-. \tn/a", max_size=12))
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(rating_text, min_size=1, max_size=60))
+def test_lenient_casts_follow_the_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.i, r.d) for r in df.select(lenient_int("t").alias("i"), lenient_double("t").alias("d")).collect()]
+    assert got == [(_int_by_rule(t), _double_by_rule(t)) for t in texts]
