@@ -89,22 +89,35 @@ class FittedModel:
     folds: int
 
 
-def cross_validated_fit(model: str, train: DataFrame, folds: int = CV_FOLDS, seed: int = SEED) -> FittedModel:
-    """Fit ``model`` under ``folds``-fold cross-validation with no parameter search, then refit.
-
-    Every train row is held out exactly once; its fold comes from a hash of its id.
+def cross_validated_fit(
+    model: str, train: DataFrame, folds: int = CV_FOLDS, seed: int = SEED, grid: dict[str, list] | None = None
+) -> FittedModel:
+    """Fit ``model`` under ``folds``-fold cross-validation, then refit on all of ``train``.
+
+    Every train row is held out exactly once; its fold comes from a hash of its id.  Without
+    ``grid`` nothing is tuned and ``cv_auc`` is the mean fold AUC of the one configuration.
+    With ``grid`` (parameter name of the classifier -> candidate values, e.g.
+    ``{"regParam": [0.0, 0.1]}``), the configuration with the best mean fold AUC is refitted
+    and its mean reported; the candidates of each fold are fitted in parallel.
     """
+    pipeline = estimator(model)
+    classifier = pipeline.getStages()[-1]
+    builder = ParamGridBuilder()
+    for name, values in (grid or {}).items():
+        builder.addGrid(classifier.getParam(name), list(values))
+    param_maps = builder.build()
     with_folds = train.withColumn("fold", hash_fold("id", folds, seed))
     cv = CrossValidator(
-        estimator=estimator(model),
-        estimatorParamMaps=ParamGridBuilder().build(),
+        estimator=pipeline,
+        estimatorParamMaps=param_maps,
         evaluator=auc_evaluator(),
         numFolds=folds,
         foldCol="fold",
         seed=seed,
+        parallelism=min(len(param_maps), 4),
     )
     fitted: CrossValidatorModel = cv.fit(with_folds)
-    return FittedModel(name=model, model=fitted.bestModel, cv_auc=float(fitted.avgMetrics[0]), folds=folds)
+    return FittedModel(name=model, model=fitted.bestModel, cv_auc=float(max(fitted.avgMetrics)), folds=folds)
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("id", "label")) -> DataFrame:

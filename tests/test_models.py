@@ -72,3 +72,12 @@ def test_scores_from_stored_model(spark, sf01):
     holdout = modeling.holdout_scores(run, "logistic_regression")
     assert metrics.exact_auc(test, "probability") == pytest.approx(metrics.exact_auc(holdout, "probability"))
     run.training.unpersist()
+
+
+def test_cross_validation_with_a_grid_tunes_the_classifier(training):
+    train = models.split_training_set(training).filter(F.col("split") == "train")
+    forced = models.cross_validated_fit("logistic_regression", train, grid={"regParam": [10.0]})
+    assert forced.model.stages[-1].getOrDefault("regParam") == 10.0
+    tuned = models.cross_validated_fit("logistic_regression", train, grid={"regParam": [0.0, 10.0]})
+    plain = models.cross_validated_fit("logistic_regression", train)
+    assert tuned.cv_auc == max(plain.cv_auc, forced.cv_auc)
