@@ -167,11 +167,12 @@ def approx_buildings_per_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct buildings per cleaned feed, for sizing runs.
 
     The sketch hashes the centre decimals, which name a building one-to-one, so no key text is
-    formatted per row.
+    formatted per row.  A 2% relative standard error puts the 10% sizing tolerance at five
+    standard errors; tighter sketches cost several times more per row and per shuffled task.
     """
     centre = F.when(F.col("building_lat").isNotNull(), F.struct("building_lat", "building_lng"))
     centres = {feed: df.select(centre.alias("centre")) for feed, df in cleaned_feeds(spark, base_dir).items()}
-    return summaries.approx_distinct_per_feed(centres, "centre", rsd=0.01)
+    return summaries.approx_distinct_per_feed(centres, "centre", rsd=0.02)
 
 
 def preview_violations(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFrame:
