@@ -97,3 +97,54 @@ def test_written_tables_never_replace_a_given_folder(spark):
     with pytest.raises(Exception):
         write_table(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" and self.value else default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = "file:" + folder + "/run"
+
+
+class _Session:
+    """Just the session surface the shared-folder helper reads; made up for the test."""
+
+    def __init__(self, master, configured=None):
+        self.conf = _Conf(configured)
+        self.sparkContext = _Context(master)
+
+
+def test_shared_folder_comes_from_the_session_setting():
+    from blightwatch.session import shared_dir
+
+    assert shared_dir(_Session("yarn", "hdfs://cluster/checkpoints/")) == "hdfs://cluster/checkpoints"
+
+
+def test_local_session_without_setting_gets_its_own_folder():
+    from blightwatch.session import shared_dir
+
+    session = _Session("local[2]")
+    folder = shared_dir(session)
+    assert folder.startswith("file:") and session.sparkContext.getCheckpointDir() is not None
+
+
+def test_cluster_session_without_setting_is_refused():
+    import pytest
+
+    from blightwatch.session import shared_dir
+
+    with pytest.raises(RuntimeError):
+        shared_dir(_Session("yarn"))
