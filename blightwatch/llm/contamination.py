@@ -79,7 +79,9 @@ def alignments(spark: SparkSession, postings: DataFrame, items: DataFrame, windo
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    """Each row as one column, own, beside a key and its text, so that no column of it can clash."""
+    text = F.col("text").cast("string")
+    return docs.select(F.struct("*").alias("own"), F.xxhash64("doc_id", text).alias("doc"), text.alias("text"))
 
 
 def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -92,7 +94,6 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, windo
     these names are replaced.  Documents without a match, and NULL or empty texts, have empty lists.
     An item without item_id marks words but is not listed; repeated items count once.
     """
-    docs = docs.drop("n_words", "hit_positions", "hit_items", "doc", "found", "words")
     items = item_words(spark, items)
     keyed = _keyed(docs)
     postings = posting_lists(spark, keyed.select("doc", "text"), items)
@@ -114,7 +115,7 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, windo
     none = F.array().cast("array<struct<item_id:string,positions:array<int>>>")
     rows = evaluate_once(rows.withColumn("hits", F.coalesce(F.filter(hits, lambda h: F.size(h.positions) > 0), none)), "hits")
     return rows.select(
-        *docs.columns,
+        *[F.col(f"own.`{c}`") for c in docs.columns if c not in ("n_words", "hit_positions", "hit_items")],
         F.size("words").cast("long").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten("hits.positions"))).alias("hit_positions"),
         F.array_sort(F.array_distinct(F.filter("hits.item_id", lambda i: i.isNotNull()))).alias("hit_items"),
@@ -125,7 +126,7 @@ def proximity_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, wi
     """Looser matches: doc_id, item_id, place for each item window (from word ``place``) whose words all
     occur, in any order, within a stretch of at most window + ``slack`` document words."""
     items = item_words(spark, items)
-    keyed = _keyed(docs.select("doc_id", "text"))
+    keyed = _keyed(docs.select("doc_id", "text")).select("own.doc_id", "doc", "text")
     postings = posting_lists(spark, keyed.select("doc", "text"), items)
     rare = stored(spark, rare_places(postings, items, window, 1), "rare-places").join(items, "item")
     near = postings.join(rare, "term").select("doc", "item_id", "position", F.col("place").alias("rare_place"), F.col("words").alias("phrase"))

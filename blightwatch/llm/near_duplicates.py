@@ -8,8 +8,8 @@
 4. A candidate's signatures are compared batch by batch.  It is dropped once the posterior
    probability that the similarity reaches the threshold falls below the chosen miss probability.
 5. The rest are verified on the full shingle sets of the whole texts.
-6. Buckets whose classes are now all connected are finished.  In the others new hubs are tried
-   while that connects many more; then every pair that is not connected yet is compared.
+6. Buckets whose classes are now all connected are finished.  In the others, the classes outside
+   the largest component are compared with all the rest, in blocks.
 """
 
 from __future__ import annotations
@@ -32,13 +32,13 @@ BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
 BATCH = 40
 MISS = 1e-6
-# Hubs are tried anew while more pairs than this for each bucket member are left.
-FEW_PAIRS = 4
+# Texts on each side of a block in which texts are compared that no hub has linked.
+BLOCK = 500
 
 _RANDOM = np.random.default_rng(1)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, (HASHES, 1)) * 2 + 1).astype(np.uint32)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, (HASHES, 1)).astype(np.uint32)
-_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
+_SKETCH = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -72,10 +72,10 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 else:
                     bands.append([])
                     signatures.append(b"")
-            ids = batch.column("doc_id").slice(row, len(sizes))
+            own = [batch.column(c).slice(row, len(sizes)) for c in ("doc_id", "text_hash")]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
+                [*own, pa.array(sizes, pa.int64()), pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "signature"],
             )
 
 
@@ -97,19 +97,22 @@ def fewest_matches(threshold: float, miss: float) -> np.ndarray:
     return np.array(fewest)
 
 
+def _likely(a: np.ndarray, b: np.ndarray, fewest: np.ndarray) -> np.ndarray:
+    """The rows whose signatures still match well enough after every batch of hashes."""
+    left = np.arange(len(a))
+    matches = np.zeros(len(a), int)
+    for k, least in enumerate(fewest):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        matches[left] += (a[left, part] == b[left, part]).sum(axis=1)
+        left = left[matches[left] >= least]
+    return left
+
+
 def _prune(threshold: float, miss: float):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fewest = fewest_matches(threshold, miss)
         for batch in batches:
-            left = np.arange(batch.num_rows)
-            if len(left):
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
-                matches = np.zeros(batch.num_rows, int)
-                for k, least in enumerate(fewest):
-                    part = slice(k * BATCH, (k + 1) * BATCH)
-                    matches[left] += (a[left, part] == b[left, part]).sum(axis=1)
-                    left = left[matches[left] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(left))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
+            yield batch.select(["a", "b"]).take(pa.array(_likely(a, b, fewest_matches(threshold, miss))))
 
     return task
 
@@ -153,8 +156,70 @@ def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int,
     return full.mapInArrow(_verify(percent), "a long, b long").distinct()
 
 
+def _compare_block(percent: int, miss: float):
+    def task(rows: pa.Table) -> pa.Table:
+        """Links of the block's outside texts with its other texts, by a count of shared shingles for all at once."""
+        rows = rows.combine_chunks()
+        ids = np.array(rows["class_id"])
+        sets = []
+        for _, data, bounds in runs(rows["text"]):
+            words = hash_words(data, bounds)
+            sets += [shingle_set(words.hashes[start:end]) for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+        true_set = [len(s) > 0 and _set_key(s)[0] == key for s, key in zip(sets, rows["set_a"].to_pylist(), strict=True)]
+        outside = np.array(rows["outside"]) & true_set
+        others = np.flatnonzero(~np.array(rows["outside"]) & true_set)
+        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        sizes = np.array([len(s) for s in sets])
+        if not len(others):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        values = np.concatenate([sets[k] for k in others])
+        order = np.argsort(values)
+        values, owners = values[order], np.repeat(np.arange(len(others)), sizes[others])[order]
+        a, b = [], []
+        for k in np.flatnonzero(outside):
+            likely = _likely(np.broadcast_to(signatures[k], (len(others), HASHES)), signatures[others], fewest_matches(percent / 100, miss))
+            if not len(likely):
+                continue
+            first, last = np.searchsorted(values, sets[k]), np.searchsorted(values, sets[k], "right")
+            many = last - first
+            at = np.repeat(first - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
+            both = np.bincount(owners[at], minlength=len(others))[likely]
+            linked = likely[100 * both >= percent * (sizes[k] + sizes[others[likely]] - both)]
+            b += ids[others[linked]].tolist()
+            a += [int(ids[k])] * len(linked)
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return task
+
+
+def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, classes: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links that the hubs missed, among classes that share a bucket but no component yet.
+
+    An open bucket is put to its largest component, the core.  Classes outside a core are compared
+    with all classes of the core's open buckets, in blocks of at most about BLOCK by BLOCK texts, so
+    neither side of a large group has to fit in one task, and no pair becomes a row unless it is a link.
+    """
+    labelled = buckets.join(components, buckets.class_id == components.node, "left").select("bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
+    labelled = stored(texts.sparkSession, labelled, "labelled")
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    cores = sizes.groupBy("bucket").agg(F.max(F.struct("n", -F.col("component"))).alias("core"), F.count("*").alias("parts"), F.sum("n").alias("n"))
+    cores = cores.where("parts > 1 AND n > 2").select("bucket", (-F.col("core.col2")).alias("core"))
+    near = labelled.join(cores, "bucket").select("core", "class_id", (F.col("component") != F.col("core")).alias("outside")).distinct()
+    near = stored(texts.sparkSession, near, "neighbours")
+
+    counts = near.groupBy("core").agg(F.ceil(F.sum(F.col("outside").cast("int")) / BLOCK).alias("rows"), F.ceil(F.count("*") / BLOCK).alias("columns"))
+    full = near.join(counts, "core").join(classes.select("class_id", "set_a", "signature"), "class_id").join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
+    own = lambda n: F.pmod(F.xxhash64("class_id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    common = ["core", "class_id", "set_a", "signature", "text"]
+    asking = full.where("outside").select(*common, F.lit(True).alias("outside"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
+    asked = full.select(*common, F.lit(False).alias("outside"), own(F.col("columns")).alias("column"), every("rows").alias("row"))
+    found = asking.unionByName(asked).groupBy("core", "row", "column").applyInArrow(_compare_block(percent, miss), "a long, b long")
+    return found.where("a <> b").distinct()
+
+
 def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int = 80, miss: float = MISS) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+    """One row per document: doc_id, n_shingles, component_id, kept, text_hash (xxhash64 of the text).
 
     Two documents are linked if 100 * shared >= ``percent`` * united distinct two-word shingles.
     ``component_id`` is the smallest doc_id that links reach; ``kept`` marks the document that has it.
@@ -163,7 +228,7 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
     has a NULL component.  Rows that repeat an id each follow their own text.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = stored(spark, docs.mapInArrow(_sketch_batches, _SKETCH), "sketches")
+    sketches = stored(spark, docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch_batches, _SKETCH), "sketches")
     shared = [F.first(c).alias(c) for c in ("bands", "signature")]
     able = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = stored(spark, able.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), *shared), "classes")
@@ -175,39 +240,15 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
     wanted = buckets.select(F.col("class_id").alias("doc_id")).distinct()
     texts = stored(spark, docs.join(wanted, "doc_id").distinct(), "candidate-texts")
 
-    links = None
-    left_before = None
-    labelled = buckets.withColumn("component", F.col("class_id"))
-    turn = 0
-    while True:
-        sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        order = F.struct(F.xxhash64("class_id", F.lit(turn)) if turn else F.lit(0), "class_id")
-        open_buckets = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares")).where("n * n > squares")
-        left = open_buckets.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()
-        if not left[0]:
-            break
-        last = turn > 0 and (left[1] <= FEW_PAIRS * left[0] or left[1] > left_before / 2)
-        left_before = left[1]
-        members = labelled.join(open_buckets.select("bucket"), "bucket")
-        if last:
-            other = members.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("component_b"))
-            pairs = members.join(other, "bucket").where("component < component_b").select(F.col("class_id").alias("a"), "b")
-        else:
-            hubs = members.groupBy("bucket").agg(F.min_by(F.struct("class_id", "component"), order).alias("hub"))
-            pairs = members.join(hubs, "bucket").where("component <> hub.component").select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b"))
-        pairs = stored(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-        found = stored(spark, _links(texts, classes, pairs, percent, miss), "similar")
-        links = found if links is None else links.union(found)
-        components = connected_components(spark, links)
-        if last:
-            break
-        labelled = buckets.join(components, buckets.class_id == components.node, "left").select("bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
-        labelled = stored(spark, labelled, "labelled")
-        turn += 1
-
-    named = classes.select("set_a", "set_b", "class_id")
-    if links is not None:
-        named = named.join(components, named.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("class_id"))
-    rows = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
+    hubs = buckets.groupBy("bucket").agg(F.min("class_id").alias("a"))
+    pairs = buckets.join(hubs, "bucket").where("a <> class_id").select("a", F.col("class_id").alias("b")).distinct()
+    hub_links = stored(spark, _links(texts, classes, pairs, percent, miss), "hub-links")
+    components = connected_components(spark, hub_links)
+    rest = stored(spark, _rest_links(buckets, components, texts, classes, percent, miss), "rest-links")
+    components = connected_components(spark, hub_links.union(rest))
+
+    named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("class_id"))
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("class_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    kept = F.coalesce(F.col("doc_id") == component, F.lit(True))
+    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash")
