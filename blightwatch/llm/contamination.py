@@ -100,7 +100,8 @@ def phrase_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, windo
     places = alignments(spark, postings, items, window).join(_bounded(items), "item")
     found = stored(spark, places.groupBy("doc").agg(F.collect_set(F.struct("item_id", "shift", F.col("words").alias("phrase"))).alias("found")), "alignments")
 
-    rows = keyed.join(found, "doc", "left").drop("doc")
+    # always a shuffle join: the plan, and with it the disk it needs, is the same at every size
+    rows = keyed.join(found.hint("merge"), "doc", "left").drop("doc")
     rows = evaluate_once(rows.withColumn("words", word_list(F.col("text"))), "words")
 
     def occurrences(at: Column) -> Column:
