@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # White space stripped around numbers: space, tab, line feed, carriage return, form feed, vertical tab.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,9 +20,17 @@ def strip(text: Column | str) -> Column:
     return F.btrim(_col(text), F.lit(_WHITE_SPACE))
 
 
+def decimal_number(text: Column) -> Column:
+    """Text read as a double if it is a decimal number, with or without an exponent, else NULL.
+
+    A cast alone would also take type suffixes and hexadecimal, as in '42.3d' or '0x1p3'.
+    """
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def lenient_double(text: Column | str) -> Column:
     """Stripped text read as a double; 'n/a', empty and NULL give NULL."""
-    return strip(text).try_cast("double")
+    return decimal_number(strip(text))
 
 
 def lenient_int(text: Column | str) -> Column:

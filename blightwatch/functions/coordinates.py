@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blightwatch.functions.casts import decimal_number
+
 # The first '(' that closes on the same line, up to the nearest ')': the text between holds no
 # ')' and no line terminator (the characters a regular-expression '.' does not cross).
 FIRST_GROUP = "\\(([^)\n\r\u0085\u2028\u2029]*)\\)"
@@ -32,7 +34,7 @@ def coordinate_pieces(text: Column | str) -> Column:
 
 def piece_as_double(pieces: Column, index: int) -> Column:
     """Piece ``index`` (0 = latitude, 1 = longitude), trimmed and read as a double, else NULL."""
-    return F.trim(F.get(pieces, index)).try_cast("double")
+    return decimal_number(F.trim(F.get(pieces, index)))
 
 
 def with_coordinates(df, text: str, lat: str, lng: str, pieces_col: str = "_pieces"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blightwatch.operators.sampling import bernoulli_sample, keyed_sample
+from blightwatch.operators.sampling import bernoulli_sample
 from blightwatch.settings import CALL_MAP, CRIME_MAP, DEMOLITION_MAP, SEED, VIOLATION_MAP
 
 MAP_COLUMNS = ("lat", "lng", "value", "group")
@@ -28,22 +28,23 @@ def map_points(
     fraction: float,
     cap: int,
     seed: int = SEED,
-    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """A Bernoulli sample of located rows as map points, at most ``cap`` of them.
 
-    The sample runs inside each task; the cap keeps at most ``cap`` rows per task before the
-    final merge, so the layer never grows with the input.  With ``keys``, the sample is drawn
-    from a hash of those columns and does not depend on partitioning.
+    Where the sample holds more, the ``cap`` rows are drawn from all of it.  It is thinned to little
+    more than ``cap`` rows inside the tasks first, so the final task receives a bounded number.
     """
-    sampled = keyed_sample(df, fraction, seed, *keys) if keys else bernoulli_sample(df, fraction, seed)
+    sampled = bernoulli_sample(df, fraction, seed)
     points = sampled.select(
         F.col(lat).cast("double").alias("lat"),
         F.col(lng).cast("double").alias("lng"),
         value.cast("double").alias("value"),
         F.lit(group).alias("group"),
     )
-    return points.limit(cap)
+    # ten standard deviations over the cap: thinning leaves too few rows practically never
+    enough = (cap + 10 * cap**0.5 + 100) / max(1, points.count())
+    drawn = points.withColumn("_draw", F.rand(seed + 1)).where(F.col("_draw") < enough)
+    return drawn.orderBy("_draw").limit(cap).drop("_draw")
 
 
 def fine_marker(fine: Column) -> Column:

@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blightwatch.operators.sampling import hash_fold, hash_split
@@ -74,9 +74,20 @@ def estimator(model: str) -> Pipeline:
     raise ValueError(f"unknown model {model!r}")
 
 
-def auc_evaluator() -> BinaryClassificationEvaluator:
-    """AUC of the raw score for label 1, over every distinct score."""
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
+class FoldEvaluator(BinaryClassificationEvaluator):
+    """AUC of one fold's held-out rows; 0 where they hold one label only, for which no AUC exists."""
+
+    def evaluate(self, dataset: DataFrame, params=None) -> float:
+        seen = dataset.agg(F.min("label"), F.max("label")).first()
+        return 0.0 if seen[0] == seen[1] else super().evaluate(dataset, params)
+
+
+def with_both_classes(df: DataFrame) -> DataFrame:
+    """Declare the two label values, so that a forest knows both even where one doesn't occur.
+
+    Logistic regression must not be told: it takes a label that alone occurs for the last one declared.
+    """
+    return df.withMetadata("label", {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0.0", "1.0"]}})
 
 
 @dataclass
@@ -85,7 +96,7 @@ class FittedModel:
 
     name: str
     model: PipelineModel
-    cv_auc: float
+    cv_auc: float | None
     folds: int
 
 
@@ -94,7 +105,8 @@ def cross_validated_fit(
 ) -> FittedModel:
     """Fit ``model`` under ``folds``-fold cross-validation, then refit on all of ``train``.
 
-    Every train row is held out exactly once; its fold comes from a hash of its id.  Without
+    Every train row is held out exactly once; its fold comes from a hash of its id.  ``cv_auc``
+    covers the folds that hold both labels, and is None if none does.  Without
     ``grid`` nothing is tuned and ``cv_auc`` is the mean fold AUC of the one configuration.
     With ``grid`` (parameter name of the classifier -> candidate values, e.g.
     ``{"regParam": [0.0, 0.1]}``), the configuration with the best mean fold AUC is refitted
@@ -107,23 +119,26 @@ def cross_validated_fit(
         builder.addGrid(classifier.getParam(name), list(values))
     param_maps = builder.build()
     with_folds = train.withColumn("fold", hash_fold("id", folds, seed))
+    if model == "random_forest":
+        with_folds = with_both_classes(with_folds)
+    able = with_folds.groupBy("fold").agg(F.countDistinct("label").alias("labels")).where("labels = 2").count()
     cv = CrossValidator(
         estimator=pipeline,
         estimatorParamMaps=param_maps,
-        evaluator=auc_evaluator(),
+        evaluator=FoldEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0),
         numFolds=folds,
         foldCol="fold",
         seed=seed,
         parallelism=min(len(param_maps), 4),
     )
     fitted: CrossValidatorModel = cv.fit(with_folds)
-    return FittedModel(name=model, model=fitted.bestModel, cv_auc=float(max(fitted.avgMetrics)), folds=folds)
+    return FittedModel(name=model, model=fitted.bestModel, cv_auc=float(max(fitted.avgMetrics)) * folds / able if able else None, folds=folds)
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("id", "label")) -> DataFrame:
     """Probability of label 1 and the 0.5-threshold prediction per row."""
     scored = model.transform(df)
-    probability = vector_to_array(F.col("probability"))[1]
+    probability = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     return scored.select(
         *[c for c in keep if c in df.columns],
         probability.alias("probability"),
@@ -136,7 +151,6 @@ def label_indices(features: DataFrame, label: str = "label") -> DataFrame:
 
     Equal counts are ordered by the label's text, so '0.0' comes before '1.0'.
     """
-    indexer = StringIndexer(inputCol=label, outputCol="label_index", stringOrderType="frequencyDesc")
-    fitted = indexer.fit(features.select(label))
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    return fitted.transform(counts).select(label, "label_index", "count")
+    by_count = Window.orderBy(F.desc("count"), F.col(label).cast("string"))
+    return counts.select(label, (F.row_number().over(by_count) - 1).cast("double").alias("label_index"), "count")

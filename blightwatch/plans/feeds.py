@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blightwatch.functions.evaluation import evaluate_once
 from blightwatch.functions.grid import Grid, with_grid_cells
 from blightwatch.operators import cleaning, rejects, summaries
 from blightwatch.operators.latest import latest_per_key
 from blightwatch.plans.output import stored
 from blightwatch.session import fresh_path
 from blightwatch.sources import store
-from blightwatch.sources.tables import read_calls, read_crimes, read_feed, read_permits, read_violations
+from blightwatch.sources.schemas import FEEDS
+from blightwatch.sources.tables import read_calls, read_crimes, read_permits, read_violations, table_path
 
 KEY_COLUMNS = cleaning.BUILDING_COLUMNS
 FLOOR_GRID = Grid(rounding="floor")
@@ -119,7 +121,8 @@ def clean_crimes(spark: SparkSession, base_dir: str, path: str | None = None) ->
 
 def grid_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both staggered grid centres of every in-box violation point."""
-    boxed = cleaned_violations(spark, base_dir).filter(cleaning.in_box("Violation_lat", "Violation_lng"))
+    parsed = cleaned_violations(spark, base_dir).select("TicketID", "Violation_lat", "Violation_lng")
+    boxed = evaluate_once(parsed, "Violation_lat", "Violation_lng").filter(cleaning.in_box("Violation_lat", "Violation_lng"))
     cells = with_grid_cells(boxed, "Violation_lat", "Violation_lng")
     return cells.select("TicketID", "g0_lat", "g0_lng", "g1_lat", "g1_lng")
 
@@ -158,8 +161,8 @@ def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Columns, types and row counts of the four raw feeds."""
-    raw = {feed: read_feed(spark, base_dir, feed, spread=False) for feed in ("violations", "permits", "calls", "crimes")}
+    """Columns, types and row counts of the four raw feeds, as stored."""
+    raw = {feed: spark.read.parquet(table_path(base_dir, table)) for feed, (table, _) in FEEDS.items()}
     return summaries.feed_profile(raw)
 
 

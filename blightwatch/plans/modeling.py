@@ -58,25 +58,27 @@ def confusion_matrix(
 
 @dataclass
 class ModelRun:
-    """Both fitted models on one split, with where they are stored."""
+    """The fitted models on one split, with where they are stored."""
 
     training: DataFrame
     fitted: dict[str, models.FittedModel]
     paths: dict[str, str]
 
 
-def fit_models(spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED) -> ModelRun:
-    """Fit both models under cross-validation on the train split and store them.
+def fit_models(
+    spark: SparkSession, base_dir: str, model_dir: str | None = None, seed: int = SEED, names: tuple[str, ...] = models.MODELS
+) -> ModelRun:
+    """Fit the named models under cross-validation on the train split and store them.
 
-    The two cross-validations are independent, so they are submitted from two threads and
+    The cross-validations are independent, so each is submitted from its own thread and
     their Spark jobs share the cluster instead of waiting for each other.
     """
     features = building_features(spark, base_dir)
     training = models.split_training_set(models.assemble_features(features), seed)
     training = stored(spark, training, "training_set").cache()
     train = training.filter(F.col("split") == "train")
-    with ThreadPoolExecutor(max_workers=len(models.MODELS)) as pool:
-        futures = {name: pool.submit(models.cross_validated_fit, name, train, seed=seed) for name in models.MODELS}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {name: pool.submit(models.cross_validated_fit, name, train, seed=seed) for name in names}
         fitted = {name: future.result() for name, future in futures.items()}
     base = model_dir or fresh_path(spark, "models")
     paths = {}
@@ -110,7 +112,7 @@ def compare_models(spark: SparkSession, base_dir: str, model_dir: str | None = N
 
 
 def _holdout(spark: SparkSession, base_dir: str, model: str) -> DataFrame:
-    run = fit_models(spark, base_dir)
+    run = fit_models(spark, base_dir, names=(model,))
     scored = stored(spark, holdout_scores(run, model), f"{model}_holdout")
     run.training.unpersist()
     return scored.select("id", "label", "probability", "prediction")
@@ -144,11 +146,11 @@ def score_with_stored_model(spark: SparkSession, model_path: str, training: Data
 def score_buildings(spark: SparkSession, base_dir: str, model_path: str | None = None, path: str | None = None) -> DataFrame:
     """Blight probability and prediction of every building from the stored logistic regression.
 
-    Without a stored model, both models are first fitted and stored as ``compare_models`` does.
+    Without a stored model, it is first fitted and stored.
     """
     run = None
     if model_path is None:
-        run = fit_models(spark, base_dir)
+        run = fit_models(spark, base_dir, names=("logistic_regression",))
         model_path, training = run.paths["logistic_regression"], run.training
     else:
         training = models.assemble_features(building_features(spark, base_dir))

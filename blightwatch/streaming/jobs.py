@@ -15,8 +15,10 @@ from their checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,10 +57,11 @@ def _state_store(spark: SparkSession, name: str):
             spark.conf.set(_PROVIDER_KEY, previous)
 
 
-def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files: int = 1) -> DataFrame:
-    """A feed folder as a stream of rows, at most ``max_files`` new files per micro-batch."""
+def feed_stream(spark: SparkSession, source_dir: str, feed: str, max_files: int | None = None) -> DataFrame:
+    """A feed folder as a stream of rows, at most ``max_files`` new files per micro-batch (default: all)."""
     _, schema = FEEDS[feed]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", max_files) if max_files else stream).parquet(source_dir)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -75,7 +78,7 @@ def _upsert_batches(path: str):
     return write
 
 
-def clean_violations(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1) -> DataFrame:
+def clean_violations(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Append cleaned violations from newly arrived files to ``table_path``; return the table."""
     cleaned = cleaning.clean_violations(feed_stream(spark, source_dir, "violations", max_files))
     query = (
@@ -86,7 +89,7 @@ def clean_violations(spark: SparkSession, source_dir: str, table_path: str, chec
         .start(table_path)
     )
     _run(query)
-    return spark.read.parquet(table_path)
+    return _or_empty(lambda: spark.read.parquet(table_path), cleaned)
 
 
 def _maintain(rolled: DataFrame, table_path: str, checkpoint: str, state_store: str = "default") -> None:
@@ -101,27 +104,39 @@ def _maintain(rolled: DataFrame, table_path: str, checkpoint: str, state_store:
     _run(query)
 
 
+def _or_empty(read: Callable[[], DataFrame], like: DataFrame) -> DataFrame:
+    """The table that ``read`` opens, or no rows of its columns if nothing has arrived yet."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return like.sparkSession.createDataFrame([], like.schema)
+
+
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored rows of a maintained table: per building, those of its newest batch."""
     return store.current_rows(spark, table_path, "building")
 
 
 def rollup_violations(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1, state_store: str = "default"
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int | None = None, state_store: str = "default"
 ) -> DataFrame:
     """Keep the per-building violation rollup current as violation files arrive."""
     boxed = cleaning.violations_in_box(cleaning.clean_violations(feed_stream(spark, source_dir, "violations", max_files)))
-    _maintain(rollups.rollup_violations(boxed), table_path, checkpoint, state_store)
-    return current_table(spark, table_path)
+    rolled = rollups.rollup_violations(boxed)
+    _maintain(rolled, table_path, checkpoint, state_store)
+    return _or_empty(lambda: current_table(spark, table_path), rolled)
 
 
 def rollup_calls(
-    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int = 1, state_store: str = "default"
+    spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int | None = None, state_store: str = "default"
 ) -> DataFrame:
     """Keep the per-building 311 call rollup current as call files arrive."""
     calls = cleaning.clean_calls(feed_stream(spark, source_dir, "calls", max_files))
-    _maintain(rollups.rollup_calls(calls), table_path, checkpoint, state_store)
-    return current_table(spark, table_path)
+    rolled = rollups.rollup_calls(calls)
+    _maintain(rolled, table_path, checkpoint, state_store)
+    return _or_empty(lambda: current_table(spark, table_path), rolled)
 
 
 def building_features(
@@ -139,7 +154,7 @@ def building_features(
     everything seen so far.  Only buildings in the population (a permit or a violation) are
     written; once in, a building never leaves it, since counts only grow.
     """
-    files = {feed: 1 for feed in FEEDS} | (max_files or {})
+    files = dict.fromkeys(FEEDS) | (max_files or {})
     streams = {feed: feed_stream(spark, source_dirs[feed], feed, files[feed]) for feed in FEEDS}
     tagged = rollups.tagged_feeds(
         cleaning.violations_in_box(cleaning.clean_violations(streams["violations"])),
@@ -161,4 +176,4 @@ def building_features(
             .start()
         )
     _run(query)
-    return current_table(spark, table_path).select(*rollups.FEATURE_TABLE_COLUMNS)
+    return _or_empty(lambda: current_table(spark, table_path), rollups.feature_rows(measures)).select(*rollups.FEATURE_TABLE_COLUMNS)

@@ -81,3 +81,36 @@ def test_cross_validation_with_a_grid_tunes_the_classifier(training):
     tuned = models.cross_validated_fit("logistic_regression", train, grid={"regParam": [0.0, 10.0]})
     plain = models.cross_validated_fit("logistic_regression", train)
     assert tuned.cv_auc == max(plain.cv_auc, forced.cv_auc)
+
+
+def _scored_rows(spark, labels):
+    from pyspark.ml.linalg import Vectors
+
+    return spark.createDataFrame([(f"b{i}", Vectors.dense([float(y) + i % 3 / 10, 1.0]), float(y)) for i, y in enumerate(labels)], ["id", "features", "label"])
+
+
+def test_folds_without_both_labels_do_not_count(spark):
+    from pyspark.sql import functions as F
+
+    from blightwatch.operators.models import cross_validated_fit
+    from blightwatch.operators.sampling import hash_fold
+    from blightwatch.settings import SEED
+
+    rows = _scored_rows(spark, [0] * 60).withColumn("fold", hash_fold("id", 5, SEED))
+    # the positives all sit in two folds, and the features part the labels perfectly
+    split = rows.withColumn("label", F.when((F.col("fold") < 2) & (F.xxhash64("id") % 2 == 0), 1.0).otherwise(0.0)).drop("fold", "features")
+    from pyspark.ml.feature import VectorAssembler
+
+    parted = VectorAssembler(inputCols=["label"], outputCol="features").transform(split)
+    assert cross_validated_fit("random_forest", parted).cv_auc == 1.0
+
+
+def test_one_label_still_gives_scores(spark):
+    from blightwatch.operators import models
+
+    for label in (0, 1):
+        rows = _scored_rows(spark, [label] * 30)
+        for name in models.MODELS:
+            fitted = models.cross_validated_fit(name, rows, folds=2)
+            assert fitted.cv_auc is None
+            assert {r.prediction for r in models.score(fitted.model, rows).collect()} == {float(label)}

@@ -172,3 +172,13 @@ def test_lenient_casts_follow_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.i, r.d) for r in df.select(lenient_int("t").alias("i"), lenient_double("t").alias("d")).collect()]
     assert got == [(_int_by_rule(t), _double_by_rule(t)) for t in texts]
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from blightwatch.functions.casts import lenient_double
+
+    given = ["42.3d", "42.3F", "0x1p3", "NaN", "Infinity", "1e3", "-.5", " 4.0 ", "1.", "", None]
+    rows = spark.createDataFrame([(g,) for g in given], "text string").select(lenient_double(F.col("text")))
+    assert [r[0] for r in rows.collect()] == [None] * 5 + [1000.0, -0.5, 4.0, 1.0, None, None]

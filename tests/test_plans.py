@@ -25,17 +25,14 @@ def test_row_counts_never_group_rows(spark, sf001):
     assert "hashpartitioning" not in plan
 
 
-def test_wide_scan_is_not_spread(spark, sf001):
+def test_reads_never_depend_on_the_number_of_cores(spark, sf001):
     from blightwatch.sources.tables import read_feed
 
-    wide = spark.sparkContext.defaultParallelism
-    raw = read_feed(spark, sf001, "crimes", spread=False).repartition(wide + 1)
-    from blightwatch.sources.tables import spread_narrow_scan
+    assert "Exchange" not in _plan(read_feed(spark, sf001, "crimes"))
 
-    assert spread_narrow_scan(raw) is raw
-    assert "RoundRobinPartitioning" in _plan(read_feed(spark, sf001, "crimes"))
-    narrow = read_feed(spark, sf001, "crimes", spread=False)
-    assert spread_narrow_scan(narrow, max_splits=0) is narrow
+
+def test_grid_cells_parse_each_address_once(spark, sf001):
+    assert _plan(feeds.grid_cells(spark, sf001)).count("regexp_extract(") <= 2
 
 
 def test_scoring_stays_in_the_jvm(spark):
