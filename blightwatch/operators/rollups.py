@@ -145,16 +145,17 @@ def label_from_permits(count: Column) -> Column:
     return F.when(count >= 1, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def feature_rows(measures: DataFrame) -> DataFrame:
+def feature_rows(measures: DataFrame, label: Column | None = None, columns=FEATURE_TABLE_COLUMNS) -> DataFrame:
     """The labelled, zero-filled feature table from building measures.
 
     The population is every building with a permit or a violation; buildings seen only in the
-    call or crime feeds are left out.  A measure with no input rows is 0.
+    call or crime feeds are left out.  A measure with no input rows is 0.  The label says whether
+    the building has a permit, unless another ``label`` is given.
     """
     population = measures.filter((F.col("demolition_count") > 0) | (F.col("blights_count") > 0))
     zero_filled = population.withColumns(
         {
-            "label": label_from_permits(F.col("demolition_count")),
+            "label": label_from_permits(F.col("demolition_count")) if label is None else label,
             "blights_sum_FineAmt": F.coalesce("blights_sum_FineAmt", F.lit(0.0)),
             "blights_avg_FineAmt": F.coalesce("blights_avg_FineAmt", F.lit(0.0)),
             "blights_min_FineAmt": F.coalesce("blights_min_FineAmt", F.lit(0.0)),
@@ -164,7 +165,7 @@ def feature_rows(measures: DataFrame) -> DataFrame:
             "calls_max_rating": F.coalesce("calls_max_rating", F.lit(0)),
         }
     )
-    return zero_filled.select(*FEATURE_TABLE_COLUMNS)
+    return zero_filled.select(*columns)
 
 
 def building_features(violations: DataFrame, permits: DataFrame, calls: DataFrame, crimes: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ the feature table.
 from __future__ import annotations
 
 import argparse
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blightwatch.functions.grid import Grid
-from blightwatch.operators import rollups
+from blightwatch.operators import owners, rollups, timing
 from blightwatch.operators.summaries import value_counts
-from blightwatch.plans.feeds import boxed_violations, cleaned_calls, cleaned_crimes, cleaned_feeds, cleaned_permits
+from blightwatch.plans.feeds import boxed_violations, cleaned_calls, cleaned_crimes, cleaned_feeds, cleaned_permits, cleaned_violations
 from blightwatch.plans.output import stored, write_table
 
 
@@ -61,6 +62,21 @@ def building_features_floor(spark: SparkSession, base_dir: str, path: str | None
     return stored(spark, feature_table(spark, base_dir, Grid(rounding="floor")), "building_features_floor", path)
 
 
+def building_features_as_of(spark: SparkSession, base_dir: str, cut_off: datetime = timing.CUT_OFF, path: str | None = None) -> DataFrame:
+    """Write the features known before a cut-off date, labelled by later permits, and return the stored rows."""
+    return stored(spark, timing.features_as_of(cleaned_feeds(spark, base_dir), cut_off), "building_features_as_of", path)
+
+
+def permit_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from each building's first violation ticket to its first demolition permit application."""
+    return timing.permit_lead_time(boxed_violations(spark, base_dir), cleaned_permits(spark, base_dir))
+
+
+def violations_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations and fines per owner, with the spellings of a name brought together."""
+    return owners.violations_by_owner(cleaned_violations(spark, base_dir))
+
+
 def building_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of each feed per building seen in any feed."""
     feeds = cleaned_feeds(spark, base_dir)
