@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash bands, sequential Bayesian pruning, exact verification.
 
-1. Each text becomes a set of two-word shingles and a MinHash signature.  Texts with equal sets
+1. Each text becomes a set of word shingles and a MinHash signature.  Texts with equal sets
    form one class, which stands for all its copies from here on.
 2. Signatures are cut into bands.  Classes that agree in a whole band share a bucket.
 3. In each bucket one class, the hub, is compared with the others, so a bucket of n classes gives
@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,15 @@ MISS = 1e-6
 # Texts on each side of a block in which texts are compared that no hub has linked.
 BLOCK = 500
 
+
+class Rule(NamedTuple):
+    """What links two texts: shingles of ``width`` words, ``percent`` of them shared; and the chance to miss a link."""
+
+    percent: int
+    width: int
+    miss: float
+
+
 _RANDOM = np.random.default_rng(1)
 _FACTORS = (_RANDOM.integers(0, 1 << 31, (HASHES, 1)) * 2 + 1).astype(np.uint32)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, (HASHES, 1)).astype(np.uint32)
@@ -54,29 +64,33 @@ def _set_key(shingles: np.ndarray) -> tuple[int, int]:
     return int(shingles.sum().view(np.int64)), int(mix(shingles + np.uint64(77)).sum().view(np.int64))
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(rule: Rule):
     band_seeds = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
     steps = np.array([[pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(ROWS)]], np.uint64)
-    for batch in batches:
-        for row, data, bounds in runs(batch.column("text")):
-            words = hash_words(data, bounds)
-            sizes, keys, bands, signatures = [], [], [], []
-            for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-                shingles = shingle_set(words.hashes[start:end])
-                sizes.append(len(shingles))
-                keys.append(_set_key(shingles))
-                if len(shingles):
-                    least = _signature(shingles)
-                    bands.append(mix((least.reshape(BANDS, ROWS) * steps).sum(axis=1, dtype=np.uint64) + band_seeds).view(np.int64))
-                    signatures.append((least >> np.uint32(24)).astype(np.uint8).tobytes())
-                else:
-                    bands.append([])
-                    signatures.append(b"")
-            own = [batch.column(c).slice(row, len(sizes)) for c in ("doc_id", "text_hash")]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(sizes, pa.int64()), pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "signature"],
-            )
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in runs(batch.column("text")):
+                words = hash_words(data, bounds)
+                sizes, keys, bands, signatures = [], [], [], []
+                for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+                    shingles = shingle_set(words.hashes[start:end], rule.width)
+                    sizes.append(len(shingles))
+                    keys.append(_set_key(shingles))
+                    if len(shingles):
+                        least = _signature(shingles)
+                        bands.append(mix((least.reshape(BANDS, ROWS) * steps).sum(axis=1, dtype=np.uint64) + band_seeds).view(np.int64))
+                        signatures.append((least >> np.uint32(24)).astype(np.uint8).tobytes())
+                    else:
+                        bands.append([])
+                        signatures.append(b"")
+                own = [batch.column(c).slice(row, len(sizes)) for c in ("doc_id", "text_hash")]
+                yield pa.RecordBatch.from_arrays(
+                    [*own, pa.array(sizes, pa.int64()), pa.array([a for a, _ in keys], pa.int64()), pa.array([b for _, b in keys], pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                    ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "signature"],
+                )
+
+    return task
 
 
 @lru_cache(maxsize=8)
@@ -108,16 +122,16 @@ def _likely(a: np.ndarray, b: np.ndarray, fewest: np.ndarray) -> np.ndarray:
     return left
 
 
-def _prune(threshold: float, miss: float):
+def _prune(rule: Rule):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
-            yield batch.select(["a", "b"]).take(pa.array(_likely(a, b, fewest_matches(threshold, miss))))
+            yield batch.select(["a", "b"]).take(pa.array(_likely(a, b, fewest_matches(rule.percent / 100, rule.miss))))
 
     return task
 
 
-def _verify(percent: int):
+def _verify(rule: Rule):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known: dict = {}
@@ -131,32 +145,32 @@ def _verify(percent: int):
                     for k, (start, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
                         name = (ids[row + k], keys[row + k], start - end)
                         if name not in known:
-                            shingles = shingle_set(words.hashes[start:end])
+                            shingles = shingle_set(words.hashes[start:end], rule.width)
                             # a repeated id may bring another text than the one meant
                             known[name] = shingles if _set_key(shingles)[0] == keys[row + k] else shingles[:0]
                         sets.append(known[name])
                 sides.append(sets)
             for a, b in zip(*sides, strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True)) if len(a) and len(b) else 0
-                linked.append(both > 0 and 100 * both >= percent * (len(a) + len(b) - both))
+                linked.append(both > 0 and 100 * both >= rule.percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return task
 
 
-def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int, miss: float) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, rule: Rule) -> DataFrame:
     """The candidate pairs (a, b) whose shingle sets are similar enough."""
     side = lambda c: classes.select(F.col("class_id").alias(c), F.col("set_a").alias(f"set_{c}"), F.col("signature").alias(f"signature_{c}"))
     signed = pairs.join(side("a"), "a").join(side("b"), "b")
-    likely = signed.select("a", "b", "signature_a", "signature_b").mapInArrow(_prune(percent / 100, miss), "a long, b long")
+    likely = signed.select("a", "b", "signature_a", "signature_b").mapInArrow(_prune(rule), "a long, b long")
     likely = stored(texts.sparkSession, likely, "likely-pairs")
     sets = lambda c: classes.select(F.col("class_id").alias(c), F.col("set_a").alias(f"set_{c}"))
     text = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     full = likely.join(sets("a"), "a").join(sets("b"), "b").join(text("a"), "a").join(text("b"), "b")
-    return full.mapInArrow(_verify(percent), "a long, b long").distinct()
+    return full.mapInArrow(_verify(rule), "a long, b long").distinct()
 
 
-def _compare_block(percent: int, miss: float):
+def _compare_block(rule: Rule):
     def task(rows: pa.Table) -> pa.Table:
         """Links of the block's outside texts with its other texts, by a count of shared shingles for all at once."""
         rows = rows.combine_chunks()
@@ -164,7 +178,7 @@ def _compare_block(percent: int, miss: float):
         sets = []
         for _, data, bounds in runs(rows["text"]):
             words = hash_words(data, bounds)
-            sets += [shingle_set(words.hashes[start:end]) for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+            sets += [shingle_set(words.hashes[start:end], rule.width) for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
         true_set = [len(s) > 0 and _set_key(s)[0] == key for s, key in zip(sets, rows["set_a"].to_pylist(), strict=True)]
         outside = np.array(rows["outside"]) & true_set
         others = np.flatnonzero(~np.array(rows["outside"]) & true_set)
@@ -177,14 +191,14 @@ def _compare_block(percent: int, miss: float):
         values, owners = values[order], np.repeat(np.arange(len(others)), sizes[others])[order]
         a, b = [], []
         for k in np.flatnonzero(outside):
-            likely = _likely(np.broadcast_to(signatures[k], (len(others), HASHES)), signatures[others], fewest_matches(percent / 100, miss))
+            likely = _likely(np.broadcast_to(signatures[k], (len(others), HASHES)), signatures[others], fewest_matches(rule.percent / 100, rule.miss))
             if not len(likely):
                 continue
             first, last = np.searchsorted(values, sets[k]), np.searchsorted(values, sets[k], "right")
             many = last - first
             at = np.repeat(first - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
             both = np.bincount(owners[at], minlength=len(others))[likely]
-            linked = likely[100 * both >= percent * (sizes[k] + sizes[others[likely]] - both)]
+            linked = likely[100 * both >= rule.percent * (sizes[k] + sizes[others[likely]] - both)]
             b += ids[others[linked]].tolist()
             a += [int(ids[k])] * len(linked)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -192,7 +206,7 @@ def _compare_block(percent: int, miss: float):
     return task
 
 
-def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, classes: DataFrame, percent: int, miss: float) -> DataFrame:
+def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
     """Links that the hubs missed, among classes that share a bucket but no component yet.
 
     An open bucket is put to its largest component, the core.  Classes outside a core are compared
@@ -214,21 +228,22 @@ def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, cla
     common = ["core", "class_id", "set_a", "signature", "text"]
     asking = full.where("outside").select(*common, F.lit(True).alias("outside"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
     asked = full.select(*common, F.lit(False).alias("outside"), own(F.col("columns")).alias("column"), every("rows").alias("row"))
-    found = asking.unionByName(asked).groupBy("core", "row", "column").applyInArrow(_compare_block(percent, miss), "a long, b long")
+    found = asking.unionByName(asked).groupBy("core", "row", "column").applyInArrow(_compare_block(rule), "a long, b long")
     return found.where("a <> b").distinct()
 
 
-def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int = 80, miss: float = MISS) -> DataFrame:
+def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int = 80, width: int = 5, miss: float = MISS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept, text_hash (xxhash64 of the text).
 
-    Two documents are linked if 100 * shared >= ``percent`` * united distinct two-word shingles.
+    Two documents are linked if 100 * shared >= ``percent`` * united distinct shingles of ``width`` words.
     ``component_id`` is the smallest doc_id that links reach; ``kept`` marks the document that has it.
-    Texts are lower-cased (A-Z) and split at white space; a text of one word has that word as its
+    Texts are lower-cased (A-Z) and split at white space; a text of fewer words is one
     shingle.  A text that is NULL or has no words is linked with nothing.  A row without doc_id is kept, takes no part, and
     has a NULL component.  Rows that repeat an id each follow their own text.  Other columns are ignored.
     """
+    rule = Rule(percent, width, miss)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = stored(spark, docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch_batches, _SKETCH), "sketches")
+    sketches = stored(spark, docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch(rule), _SKETCH), "sketches")
     shared = [F.first(c).alias(c) for c in ("bands", "signature")]
     able = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = stored(spark, able.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), *shared), "classes")
@@ -242,9 +257,9 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
 
     hubs = buckets.groupBy("bucket").agg(F.min("class_id").alias("a"))
     pairs = buckets.join(hubs, "bucket").where("a <> class_id").select("a", F.col("class_id").alias("b")).distinct()
-    hub_links = stored(spark, _links(texts, classes, pairs, percent, miss), "hub-links")
+    hub_links = stored(spark, _links(texts, classes, pairs, rule), "hub-links")
     components = connected_components(spark, hub_links)
-    rest = stored(spark, _rest_links(buckets, components, texts, classes, percent, miss), "rest-links")
+    rest = stored(spark, _rest_links(buckets, components, texts, classes, rule), "rest-links")
     components = connected_components(spark, hub_links.union(rest))
 
     named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("class_id"))

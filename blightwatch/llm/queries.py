@@ -21,7 +21,7 @@ def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by a word-pair similarity of at least 0.8, and the one to keep of each."""
-    return near_duplicates.near_duplicate_components(spark, read(spark, base_dir, "documents"))
+    return near_duplicates.near_duplicate_components(spark, read(spark, base_dir, "documents"), width=2)
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

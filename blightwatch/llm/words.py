@@ -18,6 +18,7 @@ RUN_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
+_NEXT = np.uint64(0x9FB21C651E98DF25)
 _BYTE_CODES = np.array([(i + 1) * 0xD6E8FEB86659FD93 & _MASK for i in range(256)], np.uint64)
 
 
@@ -112,9 +113,15 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, table: np.ndarray = SPACED,
 
 def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     """Hashes of each two neighbouring words."""
-    return mix(hashes[:-1] * np.uint64(0x9FB21C651E98DF25) + hashes[1:])
-
-
-def shingle_set(hashes: np.ndarray) -> np.ndarray:
-    """The distinct two-word shingles of one text, sorted; a single word stands for itself."""
-    return np.unique(pair_hashes(hashes)) if len(hashes) > 1 else hashes
+    return mix(hashes[:-1] * _NEXT + hashes[1:])
+
+
+def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The distinct shingles of ``width`` words of one text, sorted; a shorter text is one shingle."""
+    width = min(width, len(hashes))
+    if width < 2:
+        return np.unique(hashes)
+    shingles = hashes[: len(hashes) - width + 1]
+    for k in range(1, width):
+        shingles = mix(shingles * _NEXT + hashes[k : k + len(shingles)])
+    return np.unique(shingles)

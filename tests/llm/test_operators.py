@@ -25,12 +25,13 @@ def _docs(spark, rows):
 ODD = [(1, None), (2, ""), (3, " \n\t "), (None, "no id here"), (4, "word"), (4, "word"), (5, "WORD")]
 
 
-def _components(rows):
+def _components(rows, width):
     low = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
     for i, t in rows:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(low))
-        sets[i] = set(zip(w, w[1:])) if len(w) > 1 else set(w)
+        n = min(width, len(w))
+        sets[i] = {tuple(w[k : k + n]) for k in range(len(w) - n + 1)} if w else set()
     root = {i: i for i in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
@@ -39,7 +40,8 @@ def _components(rows):
     return sets, root
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_match_brute_force(spark, width):
     rows = [(10, _text(1, 9000)), (11, _text(1, 9000) + " end")]
     for group in range(6):
         base = _text(100 + group, 80).split()
@@ -48,10 +50,10 @@ def test_near_duplicates_match_brute_force(spark):
             for place in np.random.default_rng(copy).integers(0, 80, copy % 5):
                 own[place] = f"new{copy}"
             rows.append((100 + 20 * group + copy, " ".join(own)))
-    found = near_duplicates.near_duplicate_components(spark, _docs(spark, ODD + rows)).collect()
+    found = near_duplicates.near_duplicate_components(spark, _docs(spark, ODD + rows), width=width).collect()
     assert len(found) == len(ODD + rows)
     named = [(i, t) for i, t in ODD + rows if i is not None]
-    sets, root = _components(named)
+    sets, root = _components(named, width)
     for row in found:
         if row.doc_id is None:
             assert row.component_id is None and row.kept
