@@ -40,19 +40,24 @@ def feature_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _coordinate_descent(rows: list[np.ndarray], scales: np.ndarray, labels: np.ndarray, costs: np.ndarray, epochs: int) -> np.ndarray:
-    """Weights of the hinge-loss model for rows of unit length; the last weight is the bias."""
+    """Weights of the hinge-loss model for rows of unit length; the last weight is the bias.
+
+    A row's values are computed when it is its turn: kept for all rows, they would take twice the features' memory.
+    """
     weights = np.zeros(FEATURES + 1)
-    values = [np.append(scales[r] / max(1e-9, np.sqrt((scales[r] ** 2).sum())), 1.0) for r in rows]
-    rows = [np.append(r, FEATURES) for r in rows]
-    squares = np.array([v @ v for v in values])
+    lengths = np.array([max(1e-9, np.sqrt((scales[r] ** 2).sum())) for r in rows])
+    squares = np.array([((scales[r] / n) ** 2).sum() + 1 for r, n in zip(rows, lengths, strict=True)])
     alphas = np.zeros(len(rows))
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):
-            slope = labels[i] * (weights[rows[i]] @ values[i]) - 1
+            own, values = rows[i], scales[rows[i]] / lengths[i]
+            slope = labels[i] * (weights[own] @ values + weights[-1]) - 1
             new = min(max(alphas[i] - slope / squares[i], 0), costs[i])
             if new != alphas[i]:
-                weights[rows[i]] += (new - alphas[i]) * labels[i] * values[i]
+                step = (new - alphas[i]) * labels[i]
+                weights[own] += step * values
+                weights[-1] += step
                 alphas[i] = new
     return weights
 
@@ -129,10 +134,14 @@ def training_rows(documents: DataFrame, labels: DataFrame, limit: int = TRAINING
         return pa.array(feature_sets(texts), pa.list_(pa.int32()))
 
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    found = texts.select("doc_id", "label", features("text").alias("features")).toArrow().sort_by("doc_id").combine_chunks()
-    lists = found["features"].combine_chunks()
-    flat, offsets = lists.flatten().to_numpy(), np.array(lists.offsets)
-    return [flat[a:b] for a, b in zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0], strict=True)], found["label"].to_numpy()
+    found = texts.select("doc_id", "label", features("text").alias("features")).toArrow()
+    rows = []
+    for batch in found.to_batches():  # the rows stay views of the batches, so the features are held once
+        lists = batch.column("features")
+        flat, offsets = lists.flatten().to_numpy(), np.array(lists.offsets)
+        rows += [flat[a:b] for a, b in zip(offsets[:-1] - offsets[0], offsets[1:] - offsets[0], strict=True)]
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    return [rows[i] for i in order], found["label"].to_numpy()[order]
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> QualityModel:
