@@ -63,13 +63,13 @@ def parse_violation_points(df: DataFrame) -> DataFrame:
     return with_coordinates(located, "MailingAddress", "Mailing_lat", "Mailing_lng")
 
 
-def clean_violations(raw: DataFrame) -> DataFrame:
+def clean_violations(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Violations whose address text holds a coordinate pair, with parsed amounts and points.
 
-    No box filter here: the exploration charts describe every located ticket.
+    No box filter here: the exploration charts describe every located ticket.  ``more`` names raw columns to keep too.
     """
     kept = raw.filter(has_coordinate_pair("ViolationAddress"))
-    return parse_violation_points(parse_amounts(kept)).select(*CLEAN_VIOLATION_COLUMNS)
+    return parse_violation_points(parse_amounts(kept)).select(*CLEAN_VIOLATION_COLUMNS, *more)
 
 
 def violations_in_box(clean: DataFrame, grid: Grid = Grid(), box: Box = CITY_BOX) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blightwatch.operators.addresses import folded
+
 # Company forms dropped from the end of a name, while another word is left.
 COMPANY_FORMS = ("INC", "LLC", "CORP", "CO", "LTD", "LP")
 
@@ -25,3 +27,29 @@ def violations_by_owner(violations: DataFrame) -> DataFrame:
     spelled = violations.groupBy("ViolName").agg(F.count("*").alias("n"), F.sum("FineAmt").alias("fine"))
     owners = spelled.groupBy(folded_owner(F.col("ViolName")).alias("owner"))
     return owners.agg(F.sum("n").alias("violations"), F.sum("fine").alias("fines"), F.array_sort(F.collect_set("ViolName")).alias("spellings"))
+
+
+def mailing_addresses(violations: DataFrame) -> DataFrame:
+    """Violation rows per owner and mailing address (its text before any coordinates); unnamed owners are left out."""
+    address = folded(F.substring_index("MailingAddress", "(", 1)).alias("address")
+    spelled = violations.groupBy("ViolName", "MailingAddress").agg(F.count("*").alias("n"))
+    named = spelled.select(folded_owner(F.col("ViolName")).alias("owner"), address, "n").where("owner IS NOT NULL")
+    return named.groupBy("owner", "address").agg(F.sum("n").alias("violations"))
+
+
+def shared_address_links(mailed: DataFrame) -> DataFrame:
+    """Links (a, b) from each address' first owner to its others: they join the same owners as all pairs would."""
+    first = mailed.where("address IS NOT NULL").groupBy("address").agg(F.min("owner").alias("a"))
+    return mailed.join(first, "address").select("a", F.col("owner").alias("b")).where("a <> b").distinct()
+
+
+def owner_groups(mailed: DataFrame, components: DataFrame) -> DataFrame:
+    """One row per owner: its group's first name, and the group's owners and violation rows.
+
+    ``components`` names the first owner that each linked owner (node) reaches; an owner without links is a
+    group of one.
+    """
+    sized = mailed.groupBy("owner").agg(F.sum("violations").alias("n"))
+    members = sized.join(components.withColumnRenamed("node", "owner"), "owner", "left").select("owner", F.coalesce("component", "owner").alias("owner_group"), "n")
+    groups = members.groupBy("owner_group").agg(F.count("*").alias("group_owners"), F.sum("n").alias("group_violations"))
+    return members.join(groups, "owner_group").select("owner", "owner_group", "group_owners", "group_violations")

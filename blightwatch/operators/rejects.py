@@ -26,23 +26,23 @@ def reject_reason(has_pair: Column, lat: Column, lng: Column, box: Box = CITY_BO
     )
 
 
-def _rejected(df: DataFrame, feed: str, record_id: Column, reason: Column) -> DataFrame:
-    tagged = df.select(F.lit(feed).alias("feed"), record_id.alias("record_id"), reason.alias("reason"))
+def _rejected(df: DataFrame, feed: str, record_id: Column, reason: Column, *more: Column) -> DataFrame:
+    tagged = df.select(F.lit(feed).alias("feed"), record_id.alias("record_id"), reason.alias("reason"), *more)
     return evaluate_once(tagged, "reason").filter(F.col("reason").isNotNull())
 
 
-def violation_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
-    """Violations without a usable pair in the address text, or with the point outside the box."""
+def violation_rejects(raw: DataFrame, *more: Column, box: Box = CITY_BOX) -> DataFrame:
+    """Violations without a usable pair in the address text, or with the point outside the box; ``more`` columns follow."""
     located = with_coordinates(raw, "ViolationAddress", "_lat", "_lng")
     reason = reject_reason(has_coordinate_pair("ViolationAddress"), F.col("_lat"), F.col("_lng"), box)
-    return _rejected(located, "violations", F.col("TicketID").cast("string"), reason)
+    return _rejected(located, "violations", F.col("TicketID").cast("string"), reason, *more)
 
 
-def permit_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:
-    """Permits without a usable pair in the site text, or with the site outside the box."""
+def permit_rejects(raw: DataFrame, *more: Column, box: Box = CITY_BOX) -> DataFrame:
+    """Permits without a usable pair in the site text, or with the site outside the box; ``more`` columns follow."""
     located = with_coordinates(raw, "site_location", "_lat", "_lng")
     reason = reject_reason(has_coordinate_pair("site_location"), F.col("_lat"), F.col("_lng"), box)
-    return _rejected(located, "permits", F.col("PERMIT_NO"), reason)
+    return _rejected(located, "permits", F.col("PERMIT_NO"), reason, *more)
 
 
 def call_rejects(raw: DataFrame, box: Box = CITY_BOX) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blightwatch.operators import rollups
 
 CUT_OFF = datetime(2016, 1, 1, tzinfo=timezone.utc)
+LATER_CUT_OFF = datetime(2016, 7, 1, tzinfo=timezone.utc)
 
 # The column that dates each feed's rows; a call row is one version of its ticket, dated by its update.
 DATES = {
@@ -21,6 +22,16 @@ DATES = {
 _LATER_PERMITS = 5
 _COLUMNS = [c for c in rollups.FEATURE_TABLE_COLUMNS if c != "blights_count"]
 _COLUMNS[4:4] = ["demolition_count", "blights_count"]
+MEASURES = _COLUMNS[5:]
+
+
+def measures_as_of(feeds: dict[str, DataFrame], cut_off: datetime) -> DataFrame:
+    """Every building's measures from rows dated before ``cut_off``, and ``later``: 1.0 if a permit follows, else 0.0."""
+    earlier = {feed: df.where(F.col(DATES[feed]) < F.lit(cut_off)) for feed, df in feeds.items()}
+    later = feeds["permits"].where(F.col(DATES["permits"]) >= F.lit(cut_off))
+    tagged = rollups.tagged_feeds(**earlier).unionByName(rollups.tag_feed(later, _LATER_PERMITS))
+    demolished = F.max((F.col("feed") == _LATER_PERMITS).cast("double")).alias("later")
+    return rollups.rollup_by_building(tagged, *rollups.measure_aggregates(), demolished)
 
 
 def features_as_of(feeds: dict[str, DataFrame], cut_off: datetime = CUT_OFF) -> DataFrame:
@@ -30,12 +41,33 @@ def features_as_of(feeds: dict[str, DataFrame], cut_off: datetime = CUT_OFF) ->
     label, so it can't leak into the features.  Every row counts, repeats included; a row without a date
     counts on neither side.  As for the plain table, all feeds go through one shuffle.
     """
-    earlier = {feed: df.where(F.col(DATES[feed]) < F.lit(cut_off)) for feed, df in feeds.items()}
-    later = feeds["permits"].where(F.col(DATES["permits"]) >= F.lit(cut_off))
-    tagged = rollups.tagged_feeds(**earlier).unionByName(rollups.tag_feed(later, _LATER_PERMITS))
-    demolished = F.max((F.col("feed") == _LATER_PERMITS).cast("double")).alias("later")
-    measures = rollups.rollup_by_building(tagged, *rollups.measure_aggregates(), demolished)
-    return rollups.feature_rows(measures, label=F.col("later"), columns=_COLUMNS)
+    return rollups.feature_rows(measures_as_of(feeds, cut_off), label=F.col("later"), columns=_COLUMNS)
+
+
+def measure_summary(measures: DataFrame) -> DataFrame:
+    """Per measure: mean, the mean over buildings with a permit or violation, zeros for missing values included,
+    and null_share, the share of these buildings without a value (for a count: without a row)."""
+    population = measures.where("demolition_count > 0 OR blights_count > 0")
+    missing = lambda c: F.col(c) == 0 if c.endswith("_count") else F.col(c).isNull()
+    whole = population.agg(
+        *[F.avg(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"mean_{c}") for c in MEASURES],
+        *[F.avg(missing(c).cast("double")).alias(f"null_{c}") for c in MEASURES],
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(f"mean_{c}").alias("mean"), F.col(f"null_{c}").alias("null_share")) for c in MEASURES])
+    return whole.select(F.inline(rows))
+
+
+def feature_drift(feeds: dict[str, DataFrame], old: datetime = CUT_OFF, new: datetime = LATER_CUT_OFF) -> DataFrame:
+    """How far each measure's mean and share of missing values moved between the tables of two cut-off dates.
+
+    Changes are new minus old, rounded to 6 decimals.  A date before which no building has a permit or
+    violation gives NULLs.
+    """
+    before, after = (
+        measure_summary(measures_as_of(feeds, cut_off)).toDF("measure", f"{run}_mean", f"{run}_null_share") for run, cut_off in (("old", old), ("new", new))
+    )
+    change = lambda what: F.round(F.col(f"new_{what}") - F.col(f"old_{what}"), 6).alias(f"{what}_change")
+    return before.join(after, "measure").select("measure", "old_mean", "new_mean", change("mean"), "old_null_share", "new_null_share", change("null_share"))
 
 
 def _utc_day(moment: str) -> Column:

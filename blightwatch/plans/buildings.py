@@ -9,15 +9,19 @@ from __future__ import annotations
 
 import argparse
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blightwatch.functions.coordinates import has_coordinate_pair
 from blightwatch.functions.grid import Grid
-from blightwatch.operators import owners, rollups, timing
+from blightwatch.operators import addresses, neighborhoods, owners, rollups, timing
 from blightwatch.operators.summaries import value_counts
+from blightwatch.plans.components import connected_components
 from blightwatch.plans.feeds import boxed_violations, cleaned_calls, cleaned_crimes, cleaned_feeds, cleaned_permits, cleaned_violations
 from blightwatch.plans.output import stored, write_table
+from blightwatch.sources.tables import read_permits, read_violations
 
 
 def rollup_violations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def building_features_as_of(spark: SparkSession, base_dir: str, cut_off: datetim
 
 def permit_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from each building's first violation ticket to its first demolition permit application."""
-    return timing.permit_lead_time(boxed_violations(spark, base_dir), cleaned_permits(spark, base_dir))
+    return timing.permit_lead_time(boxed_violations(spark, base_dir, more=("TicketIssuedDT",)), cleaned_permits(spark, base_dir))
 
 
 def violations_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,6 +81,29 @@ def violations_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     return owners.violations_by_owner(cleaned_violations(spark, base_dir))
 
 
+def building_feature_drift(spark: SparkSession, base_dir: str, old: datetime = timing.CUT_OFF, new: datetime = timing.LATER_CUT_OFF) -> DataFrame:
+    """Change of each measure's mean and share of missing values between the tables of two cut-off dates."""
+    return timing.feature_drift(cleaned_feeds(spark, base_dir), old, new)
+
+
+def neighborhood_features(spark: SparkSession, base_dir: str, radius: Decimal = neighborhoods.RADIUS) -> DataFrame:
+    """Buildings and records within a radius of each building of the feature table."""
+    coverage = stored(spark, building_coverage(spark, base_dir), "building_coverage")
+    return neighborhoods.neighborhood_features(coverage, radius)
+
+
+def place_rejects_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations and permits dropped for their position, with the building known at their street address."""
+    return addresses.place_rejects(read_violations(spark, base_dir), read_permits(spark, base_dir))
+
+
+def owner_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owners linked by shared mailing addresses, directly or through others, with the size of each group."""
+    located = read_violations(spark, base_dir).where(has_coordinate_pair("ViolationAddress"))
+    mailed = stored(spark, owners.mailing_addresses(located), "owner_addresses")
+    return owners.owner_groups(mailed, connected_components(spark, owners.shared_address_links(mailed)))
+
+
 def building_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of each feed per building seen in any feed."""
     feeds = cleaned_feeds(spark, base_dir)

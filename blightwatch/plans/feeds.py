@@ -27,9 +27,9 @@ def cleaned_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_violations(read_violations(spark, base_dir))
 
 
-def boxed_violations(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
-    """In-box violations with their building key (lazy)."""
-    return cleaning.violations_in_box(cleaned_violations(spark, base_dir), grid)
+def boxed_violations(spark: SparkSession, base_dir: str, grid: Grid = Grid(), more: tuple[str, ...] = ()) -> DataFrame:
+    """In-box violations with their building key and, if asked, ``more`` raw columns (lazy)."""
+    return cleaning.violations_in_box(cleaning.clean_violations(read_violations(spark, base_dir), more), grid)
 
 
 def cleaned_permits(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> DataFrame:
@@ -48,9 +48,9 @@ def cleaned_crimes(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> D
 
 
 def cleaned_feeds(spark: SparkSession, base_dir: str, grid: Grid = Grid()) -> dict[str, DataFrame]:
-    """The four cleaned, in-box, keyed feeds by name."""
+    """The four cleaned, in-box, keyed feeds by name, each with the column that dates its rows."""
     return {
-        "violations": boxed_violations(spark, base_dir, grid),
+        "violations": boxed_violations(spark, base_dir, grid, more=("TicketIssuedDT",)),
         "permits": cleaned_permits(spark, base_dir, grid),
         "calls": cleaned_calls(spark, base_dir, grid),
         "crimes": cleaned_crimes(spark, base_dir, grid),

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blightwatch.operators import metrics, models
+from blightwatch.operators import metrics, models, timing
 from blightwatch.plans.buildings import building_features, feature_table
+from blightwatch.plans.feeds import cleaned_feeds
 from blightwatch.plans.output import stored
 from blightwatch.session import fresh_path
 from blightwatch.settings import SEED
@@ -136,6 +138,40 @@ def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, folds int, cv_auc double")
 
 
+def forecast_demolitions(
+    spark: SparkSession, base_dir: str, known: datetime = timing.CUT_OFF, today: datetime = timing.LATER_CUT_OFF, path: str | None = None
+) -> DataFrame:
+    """Backtest: how well models trained on what was known at ``known`` forecast demolitions after ``today``.
+
+    Train rows are labelled only by permits from before ``today``.  Buildings already demolished at a table's
+    date are left out of it.  Below ``path`` (default: a fresh folder) are kept each fitted model and the
+    probability of every test building.  ``auc`` is NULL if the test rows lack a label, else 0.5 if the
+    train rows do.
+    """
+    feeds = cleaned_feeds(spark, base_dir)
+    past = {feed: df.where(F.col(timing.DATES[feed]) < F.lit(today)) for feed, df in feeds.items()}
+    base = path or fresh_path(spark, "forecast")
+    open_cases = lambda rows, date: models.assemble_features(timing.features_as_of(rows, date).where("demolition_count = 0"))
+    train = stored(spark, open_cases(past, known), "train", f"{base}/train")
+    test = stored(spark, open_cases(feeds, today), "test", f"{base}/test")
+    (train_rows, train_ones), (test_rows, test_ones) = (
+        df.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0)).cast("long")).first() for df in (train, test)
+    )
+    rows = []
+    for name in models.MODELS:
+        scored = test.select("id", "label", F.lit(0.5).alias("probability"))
+        if train_rows:
+            fitted = models.estimator(name).fit(models.with_both_classes(train) if name == "random_forest" else train)
+            fitted.write().save(f"{base}/models/{name}")
+            scored = models.score(fitted, test)
+        scored = stored(spark, scored.select("id", "label", "probability"), name, f"{base}/forecasts/{name}")
+        auc = None
+        if 0 < test_ones < test_rows:
+            auc = metrics.exact_auc(scored, "probability") if 0 < train_ones < train_rows else 0.5
+        rows.append((name, train_rows, train_ones, test_rows, test_ones, auc))
+    return spark.createDataFrame(rows, "model string, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, auc double")
+
+
 def score_with_stored_model(spark: SparkSession, model_path: str, training: DataFrame, path: str | None = None) -> DataFrame:
     """Load a stored model, score every building, and write the scores as a table."""
     model = PipelineModel.load(model_path)
