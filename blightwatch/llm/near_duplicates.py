@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blightwatch.llm.components import connected_components
 from blightwatch.llm.words import hash_words, mix, runs, shingle_set
+from blightwatch.plans.components import connected_components
 from blightwatch.plans.output import stored
 
 # 40 bands of 6 rows miss a pair of similarity 0.8 about five times in a million.
@@ -260,9 +260,13 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
     hub_links = stored(spark, _links(texts, classes, pairs, rule), "hub-links")
     components = connected_components(spark, hub_links)
     rest = stored(spark, _rest_links(buckets, components, texts, classes, rule), "rest-links")
-    components = connected_components(spark, hub_links.union(rest))
+    # the late links only have to join whole components
+    component_of = lambda c: components.select(F.col("node").alias(c), F.col("component").alias(f"component_{c}"))
+    between = rest.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
+    merged = connected_components(spark, between.select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
 
-    named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("class_id"))
+    named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("part"))
+    named = named.join(merged, named.part == merged.node, "left").select("set_a", "set_b", F.coalesce("component", "part").alias("class_id"))
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("class_id")).otherwise(F.col("doc_id"))
     kept = F.coalesce(F.col("doc_id") == component, F.lit(True))
