@@ -32,6 +32,8 @@ STATE_STORES = {
     "default": None,
     "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
+# Micro-batches between two compactions of a maintained table.
+COMPACT_EVERY = 50
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -71,13 +73,6 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def _upsert_batches(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, path, batch_id)
-
-    return write
-
-
 def clean_violations(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Append cleaned violations from newly arrived files to ``table_path``; return the table."""
     cleaned = cleaning.clean_violations(feed_stream(spark, source_dir, "violations", max_files))
@@ -92,11 +87,27 @@ def clean_violations(spark: SparkSession, source_dir: str, table_path: str, chec
     return _or_empty(lambda: spark.read.parquet(table_path), cleaned)
 
 
-def _maintain(rolled: DataFrame, table_path: str, checkpoint: str, state_store: str = "default") -> None:
-    with _state_store(rolled.sparkSession, state_store):
+def _maintain(
+    rolled: DataFrame, table_path: str, checkpoint: str, state_store: str = "default", rows: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> None:
+    """Upsert the ``rows`` of each micro-batch into the store at ``table_path``, compacted every COMPACT_EVERY batches.
+
+    A new checkpoint numbers its batches from 0, so on a table with batches of its own the old rows would win:
+    that is refused.
+    """
+    spark = rolled.sparkSession
+    if store.matching(spark, f"{table_path}/{store.BATCH_COLUMN}=*") and not store.matching(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{table_path} was written under another checkpoint than {checkpoint}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_batch(rows(batch), table_path, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            store.compact(batch.sparkSession, table_path, "building", batch_id)
+
+    with _state_store(spark, state_store):
         query = (
             rolled.writeStream.outputMode("update")
-            .foreachBatch(_upsert_batches(table_path))
+            .foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -163,17 +174,5 @@ def building_features(
         cleaning.clean_crimes(streams["crimes"]),
     )
     measures = rollups.building_measures(tagged)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(rollups.feature_rows(batch), table_path, batch_id)
-
-    with _state_store(spark, state_store):
-        query = (
-            measures.writeStream.outputMode("update")
-            .foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-    _run(query)
+    _maintain(measures, table_path, checkpoint, state_store, rollups.feature_rows)
     return _or_empty(lambda: current_table(spark, table_path), rollups.feature_rows(measures)).select(*rollups.FEATURE_TABLE_COLUMNS)

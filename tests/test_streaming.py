@@ -1,10 +1,12 @@
 """Streaming jobs end with the batch results, across stops, restarts and late rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from blightwatch.operators import cleaning, rollups
-from blightwatch.plans import buildings
+from blightwatch.plans import buildings, streams
 from blightwatch.session import fresh_path
+from blightwatch.sources import store
 from blightwatch.sources.tables import read_feed
 from blightwatch.streaming import jobs
 
@@ -65,3 +67,24 @@ def test_rollup_on_rocksdb_state_matches_batch_and_leaves_session_setting(spark,
     streamed = jobs.rollup_calls(spark, src, table, ckpt, state_store="rocksdb")
     assert _same(streamed, buildings.rollup_calls(spark, odd))
     assert spark.conf.get(key, None) == before
+
+
+def test_stored_tables_stream_to_the_batch_results(spark, odd):
+    assert _same(streams.clean_violations(spark, odd), cleaning.clean_violations(read_feed(spark, odd, "violations")))
+    assert _same(streams.rollup_calls(spark, odd), buildings.rollup_calls(spark, odd))
+
+
+def test_maintained_tables_are_compacted_and_keep_to_their_checkpoint(spark, odd, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    src, table, ckpt = (fresh_path(spark, n) for n in ("calls", "table", "ckpt"))
+    _arrive(spark, odd, "calls", src, 5, range(5))
+    streamed = jobs.rollup_calls(spark, src, table, ckpt, max_files=1)
+    assert _same(streamed, buildings.rollup_calls(spark, odd))
+    through, base = store.newest_base(spark, table)
+    assert through >= 3
+    read = {f.split("/table-")[1].split("/")[1] for f in store.read_batches(spark, table).select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert "_bases" in read and all(int(r.split("=")[1]) > through for r in read - {"_bases"})
+    with pytest.raises(ValueError, match="older than"):
+        store.write_batch(streamed, table, 0)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.rollup_calls(spark, src, table, fresh_path(spark, "ckpt"))
