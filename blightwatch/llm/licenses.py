@@ -1,12 +1,19 @@
 """Find licence notices in texts by their word pairs.
 
-A text is normalised to lower-case words without punctuation.  Stretches whose word pairs occur in
-some template are compared with the templates by the Dice coefficient of their sets of word pairs.
-Two sets can only reach a coefficient if their sizes are close, so most templates are never compared.
+A text is normalised to lower-case words without punctuation.  Its stretches are compared with
+templates by the Dice coefficient of their sets of word pairs.  To reach a coefficient, a stretch may
+miss only so many of the template's pairs, so it holds at least one of any larger number of them.
+That many of the rarest are the template's anchors, and the best stretch is looked for only around them.
+What stands before or after a notice, on the same line or not, thus doesn't matter.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from math import ceil
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,8 +22,6 @@ from pyspark.sql import functions as F
 from blightwatch.llm.words import byte_table, hash_words, pair_hashes, runs
 
 LIKENESS = 0.8
-# Word pairs in a row without a template pair that a stretch may hold.
-GAP = 3
 
 #: Public licence notices and texts, by licence name.
 TEMPLATES = (
@@ -40,75 +45,128 @@ TEMPLATES = (
 _WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
+class Template(NamedTuple):
+    """A template's distinct word pairs and anchors, both sorted, and the most pairs in a row that a notice of it may have."""
+
+    name: str
+    pairs: np.ndarray
+    anchors: np.ndarray
+    longest: int
+
+
+class Match(NamedTuple):
+    """A notice from word pair ``first`` to ``last``.  ``weight`` counts the pairs shared less those that only one side has."""
+
+    weight: int
+    likeness: float
+    name: str
+    first: int
+    last: int
+
+
+def _template_pairs(text: str) -> np.ndarray:
+    _, data, bounds = next(runs(pa.array([text])))
+    return pair_hashes(hash_words(data, bounds, _WORDS).hashes)
+
+
 class Scanner:
-    """Templates as sets of word pairs, ordered by size."""
+    """Looks for the templates' notices in texts."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, likeness: float = LIKENESS):
         self.likeness = likeness
-        pairs = []
-        for name, text in templates:
-            _, data, bounds = next(runs(pa.array([text])))
-            pairs.append((np.unique(pair_hashes(hash_words(data, bounds, _WORDS).hashes)), name))
-        self.templates = sorted(pairs, key=lambda t: len(t[0]))
-        self.sizes = np.array([len(p) for p, _ in self.templates])
-        self.known = np.unique(np.concatenate([p for p, _ in self.templates]))
+        # the least part of a template's pairs that a notice shares, and of a notice's pairs that its template shares
+        self.part = likeness / (2 - likeness)
+        rows = [(name, _template_pairs(text)) for name, text in templates]
+        holders = Counter(p for _, pairs in rows for p in set(pairs.tolist()))
+        self.templates = []
+        for (name, pairs), (_, text) in zip(rows, templates, strict=True):
+            words = re.findall(r"[^\W_]+", text)
+            # pairs of short words are the most common ones in any text
+            letters = {p: len(a + b) for p, a, b in zip(pairs.tolist(), words[:-1], words[1:], strict=True)}
+            rarest = sorted(letters, key=lambda p: (holders[p], -letters[p]))
+            anchors = rarest[: len(rarest) - self._least(len(rarest)) + 1]
+            self.templates.append(Template(name, np.unique(pairs), np.array(sorted(anchors), np.uint64), int(len(pairs) / self.part)))
+        self.anchors = np.unique(np.concatenate([t.anchors for t in self.templates]))
         # a fast first look: the pairs' low bits
         self.seen = np.zeros(1 << 20, bool)
-        self.seen[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-
-    def closest(self, own: np.ndarray) -> tuple[float, str]:
-        """The likeness and name of the most similar template whose size allows the least likeness."""
-        own = np.unique(own)
-        reach = self.likeness / (2 - self.likeness)
-        first, last = np.searchsorted(self.sizes, reach * len(own)), np.searchsorted(self.sizes, len(own) / reach, "right")
-        best = (0.0, "")
-        for pairs, name in self.templates[first:last]:
-            dice = 2 * len(np.intersect1d(own, pairs, assume_unique=True)) / (len(own) + len(pairs))
-            best = max(best, (dice, name))
-        return best
+        self.seen[(self.anchors & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
+
+    def _least(self, n: int) -> int:
+        """The fewest pairs that a notice shares with a template of ``n`` pairs."""
+        return ceil(self.part * n - 1e-9)
+
+    def closest(self, template: Template, own: np.ndarray, at: int) -> Match | None:
+        """The stretch of the pairs ``own`` around place ``at`` that is most like the template, if it is like enough."""
+        known = np.isin(own, template.pairs)
+        if np.count_nonzero(known) < self._least(len(template.pairs)):
+            return None
+        order = np.argsort(own, kind="stable")
+        again = own[order[1:]] == own[order[:-1]]
+        before = np.full(len(own), -1)
+        before[order[1:][again]] = order[:-1][again]
+        # for every first pair (rows) and last pair (columns): how many distinct pairs there are, and are shared
+        places, firsts = np.arange(len(own)), np.flatnonzero(known[: at + 1])
+        new = (places >= firsts[:, None]) & (before < firsts[:, None])
+        size, both = new.cumsum(axis=1), (new & known).cumsum(axis=1)
+        able = known & (places >= at) & (places - firsts[:, None] < template.longest)
+        dice = np.where(able, 2 * both / (size + len(template.pairs)), 0)
+        best = dice.max()
+        if best < self.likeness:
+            return None
+        # of equally good stretches the longest, so that repeated words at a notice's end belong to it
+        rows, lasts = np.nonzero(dice == best)
+        k = np.argmax(lasts - firsts[rows])
+        row, last = rows[k], lasts[k]
+        weight = 3 * both[row, last] - size[row, last] - len(template.pairs)
+        return Match(int(weight), float(best), template.name, int(firsts[row]), int(last))
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The notices in each text: license, likeness, start, end (in characters)."""
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        reach = self.likeness / (2 - self.likeness)
         for row, data, bounds in runs(texts):
             words = hash_words(data, bounds, _WORDS)
             if len(words.hashes) < 2:
                 continue
             pairs = pair_hashes(words.hashes)
             hits = np.flatnonzero(self.seen[(pairs & np.uint64((1 << 20) - 1)).astype(np.int64)])
-            hits = hits[np.isin(pairs[hits], self.known)]
+            hits = hits[np.isin(pairs[hits], self.anchors)]
             owner = np.searchsorted(words.bounds, hits, "right") - 1
             inside = hits + 1 < words.bounds[owner + 1]
             hits, owner = hits[inside], owner[inside]
             if not len(hits):
                 continue
-            # a line's end parts notices that stand below each other, unless the lines make one longer notice
-            lines = np.searchsorted(np.flatnonzero(data == 10), words.starts[hits])
-            new = np.concatenate([[True], (np.diff(hits) > GAP + 1) | (np.diff(owner) > 0)])
-            starts = np.flatnonzero(new)
-            for a, b in zip(starts, np.append(starts[1:], len(hits)), strict=True):
-                if b - a < reach * max(self.sizes[0], hits[b - 1] - hits[a] + 1 - len(hits)):
-                    continue
-                stretches = [(a, b)]
-                dice, name = self.closest(pairs[hits[a] : hits[b - 1] + 1])
-                if dice < self.likeness:
-                    cuts = [a, *(np.flatnonzero(np.diff(lines[a:b])) + a + 1), b]
-                    stretches = list(zip(cuts[:-1], cuts[1:], strict=True)) if len(cuts) > 2 else []
-                for c, d in stretches:
-                    dice, name = self.closest(pairs[hits[c] : hits[d - 1] + 1])
-                    if dice >= self.likeness:
-                        base = bounds[owner[c]]
-                        start, end = (int(np.count_nonzero((data[base:at] & 0xC0) != 0x80)) for at in (words.starts[hits[c]], words.ends[hits[d - 1] + 1]))
-                        found[row + owner[c]].append({"license": name, "likeness": float(dice), "start": start, "end": end})
+            matches = []
+            for template in self.templates:
+                own = np.isin(pairs[hits], template.anchors)
+                done = -1
+                for at, text in zip(hits[own].tolist(), owner[own].tolist(), strict=True):
+                    if at <= done:
+                        continue
+                    low = max(int(words.bounds[text]), at - template.longest + 1)
+                    high = min(int(words.bounds[text + 1]) - 1, at + template.longest)
+                    match = self.closest(template, pairs[low:high], at - low)
+                    if match:
+                        done = low + match.last
+                        matches.append((match._replace(first=low + match.first, last=done), text))
+            # where notices overlap, the one that explains most of the text counts
+            taken = np.zeros(len(pairs), bool)
+            chosen = []
+            for match, text in sorted(matches, reverse=True):
+                if not taken[match.first : match.last + 1].any():
+                    taken[match.first : match.last + 1] = True
+                    chosen.append((match.first, match, text))
+            for _, match, text in sorted(chosen):
+                base = bounds[text]
+                start, end = (int(np.count_nonzero((data[base:at] & 0xC0) != 0x80)) for at in (words.starts[match.first], words.ends[match.last + 1]))
+                found[row + text].append({"license": match.name, "likeness": match.likeness, "start": start, "end": end})
         return found
 
 
 def license_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES, likeness: float = LIKENESS) -> Column:
     """The licence notices in each text, in order, as an array of (license, likeness, start, end).
 
-    Positions are in characters.  NULL, empty and one-word texts have none.  Between templates of equal
-    likeness the later name wins.
+    Positions are in characters.  NULL, empty and one-word texts have none.  Notices don't
+    overlap; between templates that fit a stretch equally well the later name wins.
     """
     kind = pa.list_(pa.struct([("license", pa.string()), ("likeness", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
     scanners: list[Scanner] = []

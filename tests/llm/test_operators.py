@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,22 @@ def test_license_notices(spark):
     assert found == {(40, "MIT"), (40, "CC-BY-NC-4.0"), (41, "MIT")}
 
 
+@pytest.mark.parametrize(
+    ("notice", "after", "name"),
+    [
+        ("Licensed under the MIT License", ". See the LICENSE file for details.", "MIT"),
+        ("Released under the MIT License", ". You may use the software for any purpose.", "MIT"),
+        ("licensed under the Apache License, Version 2.0", ". See the License for the specific terms of the use in the source.", "Apache-2.0"),
+        (dict(licenses.TEMPLATES)["MIT"], " The software is provided to you in the hope that the copy is of use.", "MIT"),
+    ],
+)
+def test_license_notices_amid_other_sentences(notice, after, name):
+    before = "All of the files in the source form are "
+    found = licenses.Scanner().find(pa.array([before + notice + after, f"{notice}{after} {notice}{after}"]))
+    assert [[n["license"] for n in own] for own in found] == [[name], [name] * 2]
+    assert (found[0][0]["start"], found[0][0]["end"]) == (len(before), len(before + notice.rstrip(".")))
+
+
 def test_shards_are_even_and_gapless(spark):
     # a third of the rows share one key
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.xxhash64("id")).alias("key"), (F.col("id") % 50 + 1).alias("size"), "id", F.lit(1).alias("range"), F.lit(9).alias("slot"))
