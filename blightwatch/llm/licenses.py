@@ -5,6 +5,9 @@ templates by the Dice coefficient of their sets of word pairs.  To reach a coeff
 miss only so many of the template's pairs, so it holds at least one of any larger number of them.
 That many of the rarest are the template's anchors, and the best stretch is looked for only around them.
 What stands before or after a notice, on the same line or not, thus doesn't matter.
+
+Related licences share most of their words.  So a notice must also hold the same marks as its template:
+the words and versions that tell relatives apart.
 """
 
 from __future__ import annotations
@@ -23,35 +26,68 @@ from blightwatch.llm.words import byte_table, hash_words, pair_hashes, runs
 
 LIKENESS = 0.8
 
+#: Words, or two words in a row, that tell related licences apart, and what they stand for.
+MARKS = {
+    "gnu lesser": "lesser", "gnu library": "library", "gnu affero": "affero",
+    "nc": "nc", "noncommercial": "nc", "non commercial": "nc",
+    "sa": "sa", "sharealike": "sa", "share alike": "sa",
+    "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "no derivatives": "nd", "no derivs": "nd",
+    "endorse": "endorse", "all advertising": "advertising",
+    "version 1": "1", "1 0": "1", "1 1": "1.1", "version 2": "2", "2 0": "2", "2 1": "2.1", "2 5": "2.5",
+    "version 3": "3", "3 0": "3", "version 4": "4", "4 0": "4",
+}
+
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+)
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_NO_ENDORSEMENT = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
 #: Public licence notices and texts, by licence name.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."""),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", f"{_BSD} 3. {_NO_ENDORSEMENT}"),
+    ("BSD-3-Clause", f"{_BSD} 3. The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-4-Clause", f"{_BSD} 3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization. 4. {_NO_ENDORSEMENT}"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {words} 4.0 International License") for code, words in _CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-3.0", f"This work is licensed under a Creative Commons {words} 3.0 Unported License") for code, words in _CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}") for code in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    *((name, f"This work is licensed under the GNU {words} Public License, version {version}") for name, words, version in _GNU),
+    *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {words} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, words, version in _GNU),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("MIT-0", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 _WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 class Template(NamedTuple):
-    """A template's distinct word pairs and anchors, both sorted, and the most pairs in a row that a notice of it may have."""
+    """A template's distinct word pairs and anchors, both sorted, the most pairs in a row that a notice of it may have, and its marks."""
 
     name: str
     pairs: np.ndarray
     anchors: np.ndarray
     longest: int
+    marks: int
 
 
 class Match(NamedTuple):
@@ -64,9 +100,16 @@ class Match(NamedTuple):
     last: int
 
 
-def _template_pairs(text: str) -> np.ndarray:
+def _hashes(text: str) -> np.ndarray:
     _, data, bounds = next(runs(pa.array([text])))
-    return pair_hashes(hash_words(data, bounds, _WORDS).hashes)
+    return hash_words(data, bounds, _WORDS).hashes
+
+
+def _mark_bits() -> dict[int, int]:
+    """A bit for each meaning of a mark, by the hash of its word or word pair."""
+    meanings = sorted(set(MARKS.values()))
+    words = {phrase: _hashes(phrase) for phrase in MARKS}
+    return {int((pair_hashes(h) if len(h) > 1 else h)[0]): 1 << meanings.index(MARKS[phrase]) for phrase, h in words.items()}
 
 
 class Scanner:
@@ -76,16 +119,20 @@ class Scanner:
         self.likeness = likeness
         # the least part of a template's pairs that a notice shares, and of a notice's pairs that its template shares
         self.part = likeness / (2 - likeness)
-        rows = [(name, _template_pairs(text)) for name, text in templates]
+        bits = _mark_bits()
+        self.mark_hashes = np.array(sorted(bits), np.uint64)
+        self.mark_bits = np.array([bits[h] for h in sorted(bits)])
+        hashes = [_hashes(text) for _, text in templates]
+        rows = [(name, pair_hashes(h)) for (name, _), h in zip(templates, hashes, strict=True)]
         holders = Counter(p for _, pairs in rows for p in set(pairs.tolist()))
         self.templates = []
-        for (name, pairs), (_, text) in zip(rows, templates, strict=True):
+        for (name, pairs), (_, text), own in zip(rows, templates, hashes, strict=True):
             words = re.findall(r"[^\W_]+", text)
             # pairs of short words are the most common ones in any text
             letters = {p: len(a + b) for p, a, b in zip(pairs.tolist(), words[:-1], words[1:], strict=True)}
             rarest = sorted(letters, key=lambda p: (holders[p], -letters[p]))
             anchors = rarest[: len(rarest) - self._least(len(rarest)) + 1]
-            self.templates.append(Template(name, np.unique(pairs), np.array(sorted(anchors), np.uint64), int(len(pairs) / self.part)))
+            self.templates.append(Template(name, np.unique(pairs), np.array(sorted(anchors), np.uint64), int(len(pairs) / self.part), self._marks(own)))
         self.anchors = np.unique(np.concatenate([t.anchors for t in self.templates]))
         # a fast first look: the pairs' low bits
         self.seen = np.zeros(1 << 20, bool)
@@ -95,10 +142,16 @@ class Scanner:
         """The fewest pairs that a notice shares with a template of ``n`` pairs."""
         return ceil(self.part * n - 1e-9)
 
-    def closest(self, template: Template, own: np.ndarray, at: int) -> Match | None:
-        """The stretch of the pairs ``own`` around place ``at`` that is most like the template, if it is like enough."""
+    def _marks(self, words: np.ndarray) -> int:
+        """The marks among some words in a row, as bits."""
+        found = np.concatenate([words, pair_hashes(words)])
+        return int(np.bitwise_or.reduce(self.mark_bits[np.isin(self.mark_hashes, found)], initial=0))
+
+    def closest(self, template: Template, words: np.ndarray, at: int) -> Match | None:
+        """The stretch of ``words`` around pair ``at`` that is most like the template, if it is like enough and has its marks."""
+        own = pair_hashes(words)
         known = np.isin(own, template.pairs)
-        if np.count_nonzero(known) < self._least(len(template.pairs)):
+        if np.count_nonzero(known) < self._least(len(template.pairs)) or template.marks & ~self._marks(words):
             return None
         order = np.argsort(own, kind="stable")
         again = own[order[1:]] == own[order[:-1]]
@@ -117,6 +170,8 @@ class Scanner:
         rows, lasts = np.nonzero(dice == best)
         k = np.argmax(lasts - firsts[rows])
         row, last = rows[k], lasts[k]
+        if self._marks(words[firsts[row] : last + 2]) != template.marks:
+            return None
         weight = 3 * both[row, last] - size[row, last] - len(template.pairs)
         return Match(int(weight), float(best), template.name, int(firsts[row]), int(last))
 
@@ -144,7 +199,7 @@ class Scanner:
                         continue
                     low = max(int(words.bounds[text]), at - template.longest + 1)
                     high = min(int(words.bounds[text + 1]) - 1, at + template.longest)
-                    match = self.closest(template, pairs[low:high], at - low)
+                    match = self.closest(template, words.hashes[low : high + 1], at - low)
                     if match:
                         done = low + match.last
                         matches.append((match._replace(first=low + match.first, last=done), text))

@@ -168,6 +168,28 @@ def test_license_notices_amid_other_sentences(notice, after, name):
     assert (found[0][0]["start"], found[0][0]["end"]) == (len(before), len(before + notice.rstrip(".")))
 
 
+def test_related_licenses_are_told_apart():
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    third = "* Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    notices = {
+        gnu.format("General", 2): ["GPL-2.0"],
+        gnu.format("General", 3): ["GPL-3.0"],
+        gnu.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu.format("Lesser General", 3): ["LGPL-3.0"],
+        gnu.format("Affero General", 3): ["AGPL-3.0"],
+        clauses + "THIS SOFTWARE IS PROVIDED AS IS": ["BSD-2-Clause"],
+        clauses + third + "THIS SOFTWARE IS PROVIDED AS IS": ["BSD-3-Clause"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        # no template has this version
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License.": [],
+    }
+    found = licenses.Scanner().find(pa.array(list(notices)))
+    assert [[n["license"] for n in own] for own in found] == list(notices.values())
+    alone = licenses.Scanner().find(pa.array([text for _, text in licenses.TEMPLATES]))
+    assert [[n["license"] for n in own] for own in alone] == [[name] for name, _ in licenses.TEMPLATES]
+
+
 def test_shards_are_even_and_gapless(spark):
     # a third of the rows share one key
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.xxhash64("id")).alias("key"), (F.col("id") % 50 + 1).alias("size"), "id", F.lit(1).alias("range"), F.lit(9).alias("slot"))
