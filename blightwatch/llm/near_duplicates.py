@@ -80,7 +80,8 @@ def _sketch(rule: Rule):
                     if len(shingles):
                         least = _signature(shingles)
                         bands.append(mix((least.reshape(BANDS, ROWS) * steps).sum(axis=1, dtype=np.uint64) + band_seeds).view(np.int64))
-                        signatures.append((least >> np.uint32(24)).astype(np.uint8).tobytes())
+                        # the lowest byte: the highest is 0 in nearly every minimum of a longer text
+                        signatures.append((least & np.uint32(0xFF)).astype(np.uint8).tobytes())
                     else:
                         bands.append([])
                         signatures.append(b"")

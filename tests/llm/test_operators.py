@@ -63,6 +63,17 @@ def test_near_duplicates_match_brute_force(spark, width):
     assert near_duplicates.near_duplicate_components(spark, _docs(spark, [])).count() == 0
 
 
+def test_signatures_part_long_unrelated_texts():
+    text = _text(1, 3000)
+    texts = [text, _text(2, 3000), text + " and more"]
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "text_hash": [1, 2, 3], "text": texts})
+    rule = near_duplicates.Rule(80, 5, near_duplicates.MISS)
+    (sketch,) = near_duplicates._sketch(rule)(iter([batch]))
+    first, *others = (np.frombuffer(s, np.uint8) for s in sketch.column("signature").to_pylist())
+    likely = near_duplicates._likely(np.array([first, first]), np.array(others), near_duplicates.fewest_matches(0.8, rule.miss))
+    assert likely.tolist() == [1]
+
+
 def test_contamination_matches_brute_force(spark):
     items = [(1, _text(5, 14)), (2, "Solo"), (3, None), (4, "amber LAMP, amber"), (5, _text(5, 14)), (None, "")]
     rows = [*ODD, (20, "x " + _text(5, 12) + " y"), (21, _text(5, 9)), (22, "a solo; amber lamp--AMBER lamp amber É é"), (23, _text(7, 9000) + " " + _text(5, 14))]
