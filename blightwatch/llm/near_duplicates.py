@@ -140,16 +140,13 @@ def _verify(rule: Rule):
             sides = []
             for side in "ab":
                 sets = []
-                ids, keys = batch.column(side).to_pylist(), batch.column(f"set_{side}").to_pylist()
+                ids = batch.column(side).to_pylist()
                 for row, data, bounds in runs(batch.column(f"text_{side}")):
                     words = hash_words(data, bounds)
                     for k, (start, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-                        name = (ids[row + k], keys[row + k], start - end)
-                        if name not in known:
-                            shingles = shingle_set(words.hashes[start:end], rule.width)
-                            # a repeated id may bring another text than the one meant
-                            known[name] = shingles if _set_key(shingles)[0] == keys[row + k] else shingles[:0]
-                        sets.append(known[name])
+                        if ids[row + k] not in known:
+                            known[ids[row + k]] = shingle_set(words.hashes[start:end], rule.width)
+                        sets.append(known[ids[row + k]])
                 sides.append(sets)
             for a, b in zip(*sides, strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True)) if len(a) and len(b) else 0
@@ -161,13 +158,12 @@ def _verify(rule: Rule):
 
 def _links(texts: DataFrame, classes: DataFrame, pairs: DataFrame, rule: Rule) -> DataFrame:
     """The candidate pairs (a, b) whose shingle sets are similar enough."""
-    side = lambda c: classes.select(F.col("class_id").alias(c), F.col("set_a").alias(f"set_{c}"), F.col("signature").alias(f"signature_{c}"))
+    side = lambda c: classes.select(F.col("class_id").alias(c), F.col("signature").alias(f"signature_{c}"))
     signed = pairs.join(side("a"), "a").join(side("b"), "b")
     likely = signed.select("a", "b", "signature_a", "signature_b").mapInArrow(_prune(rule), "a long, b long")
     likely = stored(texts.sparkSession, likely, "likely-pairs")
-    sets = lambda c: classes.select(F.col("class_id").alias(c), F.col("set_a").alias(f"set_{c}"))
-    text = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    full = likely.join(sets("a"), "a").join(sets("b"), "b").join(text("a"), "a").join(text("b"), "b")
+    text = lambda c: texts.select(F.col("class_id").alias(c), F.col("text").alias(f"text_{c}"))
+    full = likely.join(text("a"), "a").join(text("b"), "b")
     return full.mapInArrow(_verify(rule), "a long, b long").distinct()
 
 
@@ -180,9 +176,8 @@ def _compare_block(rule: Rule):
         for _, data, bounds in runs(rows["text"]):
             words = hash_words(data, bounds)
             sets += [shingle_set(words.hashes[start:end], rule.width) for start, end in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-        true_set = [len(s) > 0 and _set_key(s)[0] == key for s, key in zip(sets, rows["set_a"].to_pylist(), strict=True)]
-        outside = np.array(rows["outside"]) & true_set
-        others = np.flatnonzero(~np.array(rows["outside"]) & true_set)
+        outside = np.array(rows["outside"])
+        others = np.flatnonzero(~outside)
         signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
         sizes = np.array([len(s) for s in sets])
         if not len(others):
@@ -223,10 +218,10 @@ def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, cla
     near = stored(texts.sparkSession, near, "neighbours")
 
     counts = near.groupBy("core").agg(F.ceil(F.sum(F.col("outside").cast("int")) / BLOCK).alias("rows"), F.ceil(F.count("*") / BLOCK).alias("columns"))
-    full = near.join(counts, "core").join(classes.select("class_id", "set_a", "signature"), "class_id").join(texts.withColumnRenamed("doc_id", "class_id"), "class_id")
+    full = near.join(counts, "core").join(classes.select("class_id", "signature"), "class_id").join(texts, "class_id")
     own = lambda n: F.pmod(F.xxhash64("class_id"), n)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    common = ["core", "class_id", "set_a", "signature", "text"]
+    common = ["core", "class_id", "signature", "text"]
     asking = full.where("outside").select(*common, F.lit(True).alias("outside"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
     asked = full.select(*common, F.lit(False).alias("outside"), own(F.col("columns")).alias("column"), every("rows").alias("row"))
     found = asking.unionByName(asked).groupBy("core", "row", "column").applyInArrow(_compare_block(rule), "a long, b long")
@@ -237,24 +232,28 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
     """One row per document: doc_id, n_shingles, component_id, kept, text_hash (xxhash64 of the text).
 
     Two documents are linked if 100 * shared >= ``percent`` * united distinct shingles of ``width`` words.
-    ``component_id`` is the smallest doc_id that links reach; ``kept`` marks the document that has it.
+    ``component_id`` is the smallest doc_id that links reach; ``kept`` marks the document that has it, and of
+    different linked texts with that id only the one of the smallest text_hash.
     Texts are lower-cased (A-Z) and split at white space; a text of fewer words is one
     shingle.  A text that is NULL or has no words is linked with nothing.  A row without doc_id is kept, takes no part, and
     has a NULL component.  Rows that repeat an id each follow their own text.  Other columns are ignored.
     """
     rule = Rule(percent, width, miss)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketches = stored(spark, docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_sketch(rule), _SKETCH), "sketches")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
+    sketches = stored(spark, docs.mapInArrow(_sketch(rule), _SKETCH), "sketches")
     shared = [F.first(c).alias(c) for c in ("bands", "signature")]
     able = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = stored(spark, able.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"), *shared), "classes")
+    # a class has a key of its own: different texts may share an id
+    key = F.shiftrightunsigned(F.xxhash64("set_a", "set_b"), 1).alias("class_id")
+    classes = able.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "text_hash")).alias("head"), *shared)
+    classes = stored(spark, classes.select("*", key), "classes")
 
     banded = classes.select("class_id", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = stored(spark, banded.join(crowded, "bucket"), "buckets")
 
-    wanted = buckets.select(F.col("class_id").alias("doc_id")).distinct()
-    texts = stored(spark, docs.join(wanted, "doc_id").distinct(), "candidate-texts")
+    wanted = buckets.select("class_id").distinct().join(classes, "class_id").select("class_id", "head.doc_id", "head.text_hash")
+    texts = stored(spark, docs.join(wanted, ["doc_id", "text_hash"]).select("class_id", "text").distinct(), "candidate-texts")
 
     hubs = buckets.groupBy("bucket").agg(F.min("class_id").alias("a"))
     pairs = buckets.join(hubs, "bucket").where("a <> class_id").select("a", F.col("class_id").alias("b")).distinct()
@@ -266,9 +265,13 @@ def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int
     between = rest.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
     merged = connected_components(spark, between.select(F.coalesce("component_a", "a").alias("a"), F.coalesce("component_b", "b").alias("b")))
 
-    named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "class_id").alias("part"))
-    named = named.join(merged, named.part == merged.node, "left").select("set_a", "set_b", F.coalesce("component", "part").alias("class_id"))
+    named = classes.join(components, classes.class_id == components.node, "left").select("set_a", "set_b", "head", F.coalesce("component", "class_id").alias("part"))
+    named = named.join(merged, named.part == merged.node, "left").select("set_a", "set_b", "head", F.coalesce("component", "part").alias("part"))
+    named = stored(spark, named, "named")
+    firsts = named.groupBy("part").agg(F.min("head").alias("first"), F.count("*").alias("n")).where("n > 1").select("part", "first")
+    named = named.join(firsts, "part", "left").select("set_a", "set_b", F.coalesce("first", "head").alias("first"))
     rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
-    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("class_id")).otherwise(F.col("doc_id"))
-    kept = F.coalesce(F.col("doc_id") == component, F.lit(True))
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    component = F.when(linkable, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    kept = F.when(linkable, F.struct("doc_id", "text_hash") == F.col("first")).otherwise(True)
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"), "text_hash")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blightwatch.llm import contamination, fixity, licenses, near_duplicates, packing, personal_data, quality, sharding, top_k, url_filter
 
 WORDS = "river stone cloud amber field quiet north lamp paper glass winter copper orchard signal harbor meadow".split()
@@ -63,6 +64,14 @@ def test_near_duplicates_match_brute_force(spark, width):
     assert near_duplicates.near_duplicate_components(spark, _docs(spark, [])).count() == 0
 
 
+def test_one_text_of_each_group_stays_when_ids_repeat(spark):
+    one, two, three = (_text(seed, 300) for seed in (1, 2, 3))
+    # id 5 stands for two near-equal texts and two others, one of which has a near copy with a smaller id
+    rows = [(5, one), (5, one + " end"), (6, one + " more"), (5, two), (5, three), (4, three + " end")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, _docs(spark, rows), "").collect()
+    assert sorted((r.doc_id, r.text[:40]) for r in kept) == sorted([(5, one[:40]), (5, two[:40]), (4, three[:40])])
+
+
 def test_signatures_part_long_unrelated_texts():
     text = _text(1, 3000)
     texts = [text, _text(2, 3000), text + " and more"]
