@@ -1,7 +1,8 @@
 """Deal rows into shards of nearly equal size, in key order, by sampled splitters.
 
-1. Keys are drawn with a chance in proportion to their rows' sizes.  Their quantiles split the keys into ranges of similar size.
-2. Ranges that turn out overfull, as when many rows share one key, are subdivided by a row number.
+1. Keys are drawn with a chance that grows with their rows' sizes and number.  Their quantiles split the keys into ranges
+   of similar size, and each quantile is a range of its own, so that a key of very many rows shares its range with no other.
+2. Ranges of one key that turn out overfull are subdivided by a row number.
 3. Running sizes within each range, added to the totals of the ranges before, give every row its exact place,
    and with it its shard and its slot there.
 """
@@ -19,20 +20,23 @@ from blightwatch.plans.output import stored
 LEAST_RANGES = 64
 RANGE_ROWS = 500_000
 SAMPLED = 50
-# A range is subdivided when it holds this many times its share of rows or bytes.
+# A range of one key is subdivided when it holds this many times its share of rows or bytes.
 OVERFULL = 1.5
 
 
-def _splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
-    """Keys that part the rows into ranges of about equal size, from about SAMPLED draws for each range."""
+def _splitters(rows: DataFrame, total: int, count: int, ranges: int) -> np.ndarray:
+    """Keys that part the rows into ranges of one key, or of at most about 1 / ``ranges`` of the bytes and of the rows."""
+    # every row weighs its size and the mean size, so the quantiles must be twice as many
+    weight = F.col("size") + F.lit(total / count)
     step = total / (SAMPLED * ranges)
     chance = F.pmod(F.xxhash64("row", F.lit("draw")), F.lit(1 << 40)) / float(1 << 40)
-    drawn = rows.where(chance * step < F.col("size")).select("key", F.greatest(F.col("size").cast("double"), F.lit(step)).alias("weight")).toArrow().sort_by("key")
+    drawn = rows.where(chance * step < weight).select("key", F.greatest(weight, F.lit(step)).alias("weight")).toArrow().sort_by("key")
     keys, weights = drawn["key"].to_numpy(), np.cumsum(drawn["weight"].to_numpy())
     if not len(keys):
         return keys
-    places = np.searchsorted(weights, weights[-1] * np.arange(1, ranges) / ranges)
-    return np.unique(keys[np.minimum(places, len(keys) - 1)])
+    places = np.searchsorted(weights, weights[-1] * np.arange(1, 2 * ranges) / (2 * ranges))
+    chosen = np.unique(keys[np.minimum(places, len(keys) - 1)])
+    return np.union1d(chosen, chosen[chosen < np.iinfo(np.int64).max] + 1)
 
 
 def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = 16) -> DataFrame:
@@ -48,16 +52,16 @@ def shard_rows(spark: SparkSession, rows: DataFrame, shards: int = 16) -> DataFr
     numbered = stored(spark, numbered, "numbered")
     total, count = numbered.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     ranges = max(LEAST_RANGES, -(-count // RANGE_ROWS))
-    splitters = _splitters(numbered, max(total, 1), ranges)
+    splitters = _splitters(numbered, max(total, 1), max(count, 1), ranges)
 
     @F.arrow_udf("int")
     def range_of(keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(splitters, keys.to_numpy(), "right").astype(np.int32))
 
     ranged = numbered.withColumn("range", range_of("key"))
-    loads = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    loads = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"), (F.min("key") == F.max("key")).alias("one_key"))
     share = F.greatest(F.col("bytes") * ranges / float(max(total, 1)), F.col("n") * ranges / float(max(count, 1)))
-    parts = loads.select("range", F.when(share > OVERFULL, F.ceil(share)).otherwise(1).alias("parts"))
+    parts = loads.select("range", F.when(F.col("one_key") & (share > OVERFULL), F.ceil(share)).otherwise(1).alias("parts"))
     split = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")))
     split = stored(spark, split, "ranges")
 

@@ -220,6 +220,14 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard_rows(spark, rows.limit(0), 16).count() == 0
 
 
+@pytest.mark.parametrize("hot_size", [1, 50])
+def test_shards_keep_key_order_around_a_common_key(spark, hot_size):
+    hot = F.col("id") % 3 == 0
+    rows = spark.range(3000).select(F.when(hot, 0).otherwise(F.xxhash64(F.col("id") % 700)).alias("key"), F.when(hot, hot_size).otherwise(50).alias("size"))
+    found = sharding.shard_rows(spark, rows, 16).toPandas().sort_values(["shard", "slot"])
+    assert len(found) == 3000 and found.key.is_monotonic_increasing
+
+
 def test_fixity_audit_finds_each_damage(spark):
     pages = spark.createDataFrame([(i, f"http://a/{i}", "x" * (i * 37 % 5000)) for i in range(700)] + [(None, None, None)], "page_id long, url string, html string")
     records = fixity.archive_records(pages, 300)
