@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blightwatch.functions.evaluation import evaluate_once
-from blightwatch.llm import contamination, licenses, near_duplicates, packing, quality, sharding, top_k, url_filter
+from blightwatch.llm import contamination, licenses, near_duplicates, packing, quality, repeated_passages, resampling, sharding, top_k, url_filter
 from blightwatch.llm import personal_data as personal
 from blightwatch.sources.tables import table_path
 
@@ -89,3 +89,15 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether to crawl each page's URL: by rule, or else by what the ruled URLs teach."""
     return url_filter.judge_urls(spark, read(spark, base_dir, "pages"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and a quarter of the documents drawn by that."""
+    return resampling.resample(spark, read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document an earlier one has in a passage of 13 or more, and a digest of the rest."""
+    cleaned = repeated_passages.remove_repeated_passages(spark, read(spark, base_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, gap: n + gap.end - gap.start)
+    return cleaned.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
