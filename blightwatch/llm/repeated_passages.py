@@ -2,8 +2,8 @@
 
 1. Every window of a fixed number of words gets a Rabin-Karp hash.
 2. Spark brings equal windows together.  A window is repeated in a document if one with a smaller id has it.
-   Within one batch of documents this is settled on the spot, so a passage that many documents share sends
-   one question per batch, not one per document.
+   Among a task's neighbouring documents this is settled on the spot, so a passage that many documents share
+   sends one question for some thousand documents, not one for each.
 3. A document's repeated windows merge into maximal intervals of words, which are removed.
 """
 
@@ -23,6 +23,8 @@ WIDTH = 13
 _BASE = np.uint64(0x9FB21C651E98DF25)
 # Words between white space, with capitals as they are.
 _CASED = byte_table(b" \t\n\v\f\r", fold_case=False)
+# Windows compared within a task at once, which bounds its memory; a longer text is compared whole.
+SETTLED = 2_000_000
 _ROWS = 1 << 17
 
 
@@ -37,31 +39,41 @@ def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return mix(hashes[first]), texts[first], first - words.bounds[texts[first]]
 
 
-def _questions(width: int):
-    """Per batch, one row for each window and document: window, doc_id, known.
+def _settle(windows: np.ndarray, owners: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each window and document: window, doc_id, known.
 
-    known is 0 if no smaller document of the batch has the window, and otherwise a running number.
+    known is 0 if no smaller document here has the window, and otherwise a running number.
     """
+    order = np.lexsort((owners, windows))
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(windows[order]) != 0
+    single = new.copy()
+    single[1:] |= np.diff(owners[order]) != 0
+    known = np.full(len(order), -1, np.int32)
+    known[order[single]] = np.where(new, 0, np.arange(len(order)))[single]
+    # in the order of the texts: neighbouring rows of one document compress well
+    kept = np.flatnonzero(known >= 0)
+    for at in range(0, len(kept), _ROWS):
+        part = kept[at : at + _ROWS]
+        yield pa.RecordBatch.from_arrays([pa.array(windows[part].view(np.int64)), pa.array(owners[part]), pa.array(known[part])], ["window", "doc_id", "known"])
+
+
+def _questions(width: int):
+    """The windows of all documents of a task, settled among about SETTLED windows at a time."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
             for row, data, bounds in runs(batch.column("text")):
                 hashes, texts, _ = window_hashes(hash_words(data, bounds, _CASED), width)
                 found.append((hashes, ids[row + texts]))
-            windows, owners = (np.concatenate(part) for part in zip(*found, strict=True))
-            order = np.lexsort((owners, windows))
-            windows, owners = windows[order], owners[order]
-            new = np.ones(len(windows), bool)
-            new[1:] = windows[1:] != windows[:-1]
-            single = new.copy()
-            single[1:] |= owners[1:] != owners[:-1]
-            known = np.where(new, 0, np.arange(len(windows)))[single]
-            columns = [pa.array(windows[single].view(np.int64)), pa.array(owners[single]), pa.array(known.astype(np.int32))]
-            rows = pa.RecordBatch.from_arrays(columns, ["window", "doc_id", "known"])
-            for at in range(0, rows.num_rows, _ROWS):
-                yield rows.slice(at, _ROWS)
+                size += len(hashes)
+                if size >= SETTLED:
+                    yield from _settle(*map(np.concatenate, zip(*found, strict=True)))
+                    found, size = [], 0
+        if size:
+            yield from _settle(*map(np.concatenate, zip(*found, strict=True)))
 
     return task
 

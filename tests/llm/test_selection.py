@@ -91,7 +91,8 @@ def _without_repeats(rows, width=13):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_repeated_passages_match_brute_force(spark, partitions):
+def test_repeated_passages_match_brute_force(spark, monkeypatch, partitions):
+    monkeypatch.setattr(repeated_passages, "SETTLED", 5_000)
     passage, other = _text(1000, 60), _text(1001, 14)
     rows = [(i, f"{_text(i, i % 30)}\n{passage}\t {_text(i + 500, 20)}") for i in range(1, 60)]
     rows += [(60, f"{other} {other} {passage}"), (61, f"{passage} {other}{' ' * 50}"), (62, other.upper()), (63, "a" * 100_000)]
