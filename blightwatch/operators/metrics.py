@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _AUC_SCHEMA = "score_column string, auc double, positives bigint, negatives bigint"
@@ -31,6 +31,24 @@ def exact_auc(df: DataFrame, score: str, label: str = "label") -> float:
     return float(evaluator.evaluate(scored.dropna()))
 
 
+def auc_by_group(scored: DataFrame, *group: str) -> DataFrame:
+    """The exact AUC of ``probability`` against the 0/1 ``label`` within each group, for many groups at once.
+
+    It is the share of pairs of a positive and a negative in which the positive has the higher probability,
+    ties counting half.  Negatives below are summed over stretches of probability first, so no task sorts a
+    whole group.  ``scored`` is read twice, so it should be a stored table; every group holds both labels.
+    """
+    stretch = F.floor(F.col("probability") * 256).alias("stretch")
+    negatives = F.sum(1 - F.col("label"))
+    before = lambda *keys: Window.partitionBy(*group, *keys).rowsBetween(Window.unboundedPreceding, -1)
+    sums = scored.groupBy(*group, stretch).agg(negatives.alias("n"))
+    sums = sums.select(*group, "stretch", F.coalesce(F.sum("n").over(before().orderBy("stretch")), F.lit(0.0)).alias("start"))
+    scores = scored.groupBy(*group, stretch, "probability").agg(F.sum("label").alias("p"), negatives.alias("n"))
+    scores = scores.withColumn("below", F.coalesce(F.sum("n").over(before("stretch").orderBy("probability")), F.lit(0.0)))
+    won = F.sum(F.col("p") * (F.col("start") + F.col("below") + F.col("n") / 2))
+    return scores.join(sums, [*group, "stretch"]).groupBy(*group).agg((won / (F.sum("p") * F.sum("n"))).alias("auc"))
+
+
 def area_under_roc(df: DataFrame, score: str, label: str = "label") -> DataFrame:
     """One row: the score column, its AUC against the label, and the label counts."""
     positives, negatives = label_counts(df, label)

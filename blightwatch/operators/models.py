@@ -18,11 +18,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blightwatch.operators.numbering import randomly_numbered
 from blightwatch.operators.sampling import hash_fold, hash_split
 from blightwatch.settings import (
     CV_FOLDS,
@@ -154,3 +155,18 @@ def label_indices(features: DataFrame, label: str = "label") -> DataFrame:
     counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
     by_count = Window.orderBy(F.desc("count"), F.col(label).cast("string"))
     return counts.select(label, (F.row_number().over(by_count) - 1).cast("double").alias("label_index"), "count")
+
+
+def with_shuffled_features(rows: DataFrame, runs: int, seed: int = SEED) -> DataFrame:
+    """Copies of labelled feature vectors in which one feature's values are dealt out again at random.
+
+    One copy of all rows per run and feature: run, place (of the feature in the vector), label, features.  A run
+    pairs every row with another at random, each used once, so a shuffled feature keeps its values as a
+    multiset.  The same ``seed`` and ids repeat the pairs.  ``rows`` (id, features, label) is a stored table.
+    """
+    values = rows.select("id", "label", vector_to_array("features").alias("own"), F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
+    asking = randomly_numbered(values, ["run"], ["id"], 2 * seed)
+    giving = randomly_numbered(values.select("run", "id", F.col("own").alias("dealt")), ["run"], ["id"], 2 * seed + 1).drop("id")
+    paired = asking.join(giving, ["run", "number"]).withColumn("place", F.explode(F.sequence(F.lit(0), F.size("own") - 1)))
+    mixed = F.transform("own", lambda x, at: F.when(at == F.col("place"), F.get("dealt", F.col("place"))).otherwise(x))
+    return paired.select("run", "place", "label", array_to_vector(mixed).alias("features"))

@@ -1,16 +1,18 @@
-"""Features as known at a date, and the time from a building's first ticket to its first permit."""
+"""Features as known at a date, and how long buildings stand between their first ticket and first permit."""
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blightwatch.operators import rollups
 
 CUT_OFF = datetime(2016, 1, 1, tzinfo=timezone.utc)
 LATER_CUT_OFF = datetime(2016, 7, 1, tzinfo=timezone.utc)
+# The end of the years that the feeds cover.
+END = datetime(2017, 1, 1, tzinfo=timezone.utc)
 
 # The column that dates each feed's rows; a call row is one version of its ticket, dated by its update.
 DATES = {
@@ -70,21 +72,47 @@ def feature_drift(feeds: dict[str, DataFrame], old: datetime = CUT_OFF, new: dat
     return before.join(after, "measure").select("measure", "old_mean", "new_mean", change("mean"), "old_null_share", "new_null_share", change("null_share"))
 
 
-def _utc_day(moment: str) -> Column:
+def utc_day(moment: str | Column) -> Column:
+    """The number of a moment's UTC calendar date."""
     return F.floor(F.unix_micros(moment) / 86_400_000_000)
 
 
+def first_dates(violations: DataFrame, permits: DataFrame) -> DataFrame:
+    """Per building of either feed: first_ticket, first_permit, and permits, 1 if it has a permit row."""
+    none = F.lit(None).cast("timestamp")
+    tickets = violations.select(*rollups.KEY, F.col("TicketIssuedDT").alias("ticket"), none.alias("permit"), F.lit(0).alias("permits"))
+    applied = permits.select(*rollups.KEY, none.alias("ticket"), F.col("PERMIT_APPLIED").alias("permit"), F.lit(1).alias("permits"))
+    return rollups.rollup_by_building(
+        tickets.unionByName(applied), F.min("ticket").alias("first_ticket"), F.min("permit").alias("first_permit"), F.max("permits").alias("permits")
+    )
+
+
 def permit_lead_time(violations: DataFrame, permits: DataFrame) -> DataFrame:
     """Per building with a permit row: first ticket, first permit application, and the days between.
 
     Days are counted between UTC calendar dates: 0 on the same date, negative if the ticket came later,
     NULL without a ticket.  Repeated rows change nothing.
     """
-    none = F.lit(None).cast("timestamp")
-    tickets = violations.select(*rollups.KEY, F.col("TicketIssuedDT").alias("ticket"), none.alias("permit"), F.lit(0).alias("permits"))
-    applied = permits.select(*rollups.KEY, none.alias("ticket"), F.col("PERMIT_APPLIED").alias("permit"), F.lit(1).alias("permits"))
-    firsts = rollups.rollup_by_building(
-        tickets.unionByName(applied), F.min("ticket").alias("first_ticket"), F.min("permit").alias("first_permit"), F.max("permits").alias("permits")
-    )
-    days = (_utc_day("first_permit") - _utc_day("first_ticket")).cast("int")
-    return firsts.where("permits = 1").select("building", *rollups.KEY, "first_ticket", "first_permit", days.alias("lead_days"))
+    days = (utc_day("first_permit") - utc_day("first_ticket")).cast("int")
+    firsts = first_dates(violations, permits).where("permits = 1")
+    return firsts.select("building", *rollups.KEY, "first_ticket", "first_permit", days.alias("lead_days"))
+
+
+def demolition_survival(violations: DataFrame, permits: DataFrame, end: datetime = END) -> DataFrame:
+    """The share of ticketed buildings still without a permit after each number of days since their first ticket.
+
+    One row per number of days after which a building got its first permit: days, demolitions, at_risk (all
+    buildings followed for at least that long) and standing_share, the Kaplan-Meier estimate.  Buildings
+    without a permit are followed until ``end``, from which on rows don't count.  A building whose first
+    permit is dated before its first ticket is left out.
+    """
+    earlier = (df.where(F.col(DATES[feed]) < F.lit(end)) for feed, df in (("violations", violations), ("permits", permits)))
+    span = utc_day(F.coalesce("first_permit", F.lit(end))) - utc_day("first_ticket")
+    spans = first_dates(*earlier).select(span.cast("int").alias("days"), F.col("first_permit").isNotNull().cast("long").alias("permit"))
+    # one row per number of days: these windows stay small, however many buildings there are
+    counted = spans.where("days >= 0").groupBy("days").agg(F.sum("permit").alias("demolitions"), F.count("*").alias("n"))
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    curve = counted.withColumn("at_risk", F.sum("n").over(longer))
+    curve = curve.withColumn("standing_share", F.product(1 - F.col("demolitions") / F.col("at_risk")).over(so_far))
+    return curve.where("demolitions > 0").select("days", "demolitions", "at_risk", "standing_share")

@@ -104,6 +104,14 @@ def owner_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return owners.owner_groups(mailed, connected_components(spark, owners.shared_address_links(mailed)))
 
 
+def owner_name_typos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Owner names one typing error apart, with their violations and whether they share a mailing address."""
+    located = read_violations(spark, base_dir).where(has_coordinate_pair("ViolationAddress"))
+    mailed = stored(spark, owners.mailing_addresses(located), "owner_addresses")
+    named = mailed.groupBy("owner").agg(F.sum("violations").alias("violations"))
+    return owners.with_shared_address(stored(spark, owners.name_typos(named), "name_typos"), mailed)
+
+
 def building_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of each feed per building seen in any feed."""
     feeds = cleaned_feeds(spark, base_dir)

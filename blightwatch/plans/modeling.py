@@ -19,7 +19,7 @@ from blightwatch.plans.buildings import building_features, feature_table
 from blightwatch.plans.feeds import cleaned_feeds
 from blightwatch.plans.output import stored
 from blightwatch.session import fresh_path
-from blightwatch.settings import SEED
+from blightwatch.settings import FEATURE_COLUMNS, SEED
 
 DEFAULT_SCORE = "blights_sum_FineAmt"
 DEFAULT_THRESHOLD = 500.0
@@ -172,6 +172,38 @@ def forecast_demolitions(
     return spark.createDataFrame(rows, "model string, train_rows bigint, train_positives bigint, test_rows bigint, test_positives bigint, auc double")
 
 
+def forecast_drivers(
+    spark: SparkSession,
+    base_dir: str,
+    known: datetime = timing.CUT_OFF,
+    today: datetime = timing.LATER_CUT_OFF,
+    runs: int = 5,
+    seed: int = SEED,
+    path: str | None = None,
+) -> DataFrame:
+    """How far each model's forecast AUC falls when one feature's values are shuffled among the test buildings.
+
+    One row per model and feature: the AUC of ``forecast_demolitions``, the mean AUC of ``runs`` shuffles, and
+    the difference.  All shuffled copies are scored together.
+    """
+    base = path or fresh_path(spark, "forecast")
+    backtest = forecast_demolitions(spark, base_dir, known, today, base).collect()
+    feature = F.element_at(F.array(*map(F.lit, FEATURE_COLUMNS)), F.col("place") + 1).alias("feature")
+    shuffled = None
+    rows = []
+    for model in backtest:
+        if model.auc is None or not 0 < model.train_positives < model.train_rows:
+            # without both labels among the test rows there is no AUC; without both in training, nothing to lose
+            rows += [(model.model, name, model.auc, model.auc, None if model.auc is None else 0.0) for name in FEATURE_COLUMNS]
+            continue
+        shuffled = shuffled or stored(spark, models.with_shuffled_features(spark.read.parquet(f"{base}/test"), runs, seed), "shuffled", f"{base}/shuffled")
+        fitted = PipelineModel.load(f"{base}/models/{model.model}")
+        scored = stored(spark, models.score(fitted, shuffled, keep=("run", "place", "label")), "shuffled", f"{base}/shuffled-forecasts/{model.model}")
+        means = metrics.auc_by_group(scored, "run", "place").groupBy(feature).agg(F.avg("auc").alias("auc")).collect()
+        rows += [(model.model, mean.feature, model.auc, mean.auc, model.auc - mean.auc) for mean in means]
+    return spark.createDataFrame(rows, "model string, feature string, auc double, shuffled_auc double, auc_drop double")
+
+
 def score_with_stored_model(spark: SparkSession, model_path: str, training: DataFrame, path: str | None = None) -> DataFrame:
     """Load a stored model, score every building, and write the scores as a table."""
     model = PipelineModel.load(model_path)

@@ -7,6 +7,7 @@ from their checkpoints.
 
 - Cleaned violations append to a parquet table through the file sink, whose commit log makes
   each micro-batch visible exactly once.
+- Permits after tickets append in the same way, from a join that remembers both feeds.
 - Rollups keep their running aggregates in Spark's state store (checkpointed with the query)
   and emit, per micro-batch, the full current values of the buildings that changed.  Those
   rows are upserted into a stored table keyed by building: each micro-batch appends to its own
@@ -20,6 +21,7 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blightwatch.operators import cleaning, rollups
@@ -176,3 +178,32 @@ def building_features(
     measures = rollups.building_measures(tagged)
     _maintain(measures, table_path, checkpoint, state_store, rollups.feature_rows)
     return _or_empty(lambda: current_table(spark, table_path), rollups.feature_rows(measures)).select(*rollups.FEATURE_TABLE_COLUMNS)
+
+
+def permits_after_tickets(
+    spark: SparkSession,
+    source_dirs: dict[str, str],
+    table_path: str,
+    checkpoint: str,
+    days: int = 365,
+    max_files: dict[str, int] | None = None,
+    state_store: str = "default",
+) -> DataFrame:
+    """Append each permit that follows a ticket at its building within ``days`` to ``table_path``; return the table.
+
+    Both feeds arrive at their own pace and in any order.  The join keeps every ticket's and permit's key and
+    time in its state, so a row finds its partners however late either comes; repeated rows are dropped
+    before it.  For large state ask for the "rocksdb" store, which keeps it on disk.
+    """
+    files = max_files or {}
+    arriving = lambda feed: feed_stream(spark, source_dirs[feed], feed, files.get(feed))
+    tickets = cleaning.violations_in_box(cleaning.clean_violations(arriving("violations"), more=("TicketIssuedDT",)))
+    tickets = tickets.select("TicketID", "TicketIssuedDT", *rollups.KEY).dropDuplicates(["TicketID"])
+    permits = cleaning.clean_permits(arriving("permits")).select("PERMIT_NO", "PERMIT_APPLIED", "building", *rollups.KEY).dropDuplicates(["PERMIT_NO"])
+    limit = F.make_dt_interval(F.lit(days))
+    near = F.col("PERMIT_APPLIED").between(F.col("TicketIssuedDT"), F.col("TicketIssuedDT") + limit)
+    pairs = tickets.join(permits, list(rollups.KEY)).where(near).select("TicketID", "PERMIT_NO", "building", "TicketIssuedDT", "PERMIT_APPLIED")
+    with _state_store(spark, state_store):
+        query = pairs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table_path)
+    _run(query)
+    return _or_empty(lambda: spark.read.parquet(table_path), pairs)

@@ -1,5 +1,6 @@
 """Training set, split, folds and classifiers; thresholds are held-out checks, never hashes."""
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from blightwatch.operators import metrics, models
 from blightwatch.operators.sampling import hash_fold
 from blightwatch.plans import buildings, modeling
+from blightwatch.settings import FEATURE_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,36 @@ def test_one_label_still_gives_scores(spark):
             fitted = models.cross_validated_fit(name, rows, folds=2)
             assert fitted.cv_auc is None
             assert {r.prediction for r in models.score(fitted.model, rows).collect()} == {float(label)}
+
+
+def test_auc_by_group_equals_the_auc_of_each_group(spark):
+    draw = np.random.default_rng(2)
+    rows = [(g, float(label), round(float(np.clip(draw.normal(0.4 + 0.1 * g * label, 0.2), 0, 1)), 2)) for g in range(3) for label in draw.integers(0, 2, 300)]
+    scored = spark.createDataFrame([*rows, (9, 1.0, 0.5), (9, 0.0, 0.5)], "own int, label double, probability double")
+    found = {r.own: r.auc for r in metrics.auc_by_group(scored, "own").collect()}
+    assert found == {g: pytest.approx(metrics.exact_auc(scored.where(F.col("own") == g), "probability")) for g in (0, 1, 2, 9)}
+
+
+def test_shuffled_features_keep_their_values(spark):
+    rows = [(f"b{i}", Vectors.dense([i, i % 7, 1.0]), float(i % 2)) for i in range(200)]
+    table = spark.createDataFrame(rows, ["id", "features", "label"])
+    found = models.with_shuffled_features(table, 2).collect()
+    assert len(found) == 2 * 3 * 200
+    for run in (1, 2):
+        for place in range(3):
+            own = [r for r in found if (r.run, r.place) == (run, place)]
+            assert sorted(r.features[place] for r in own) == sorted(r[1][place] for r in rows)
+            # the other features and the label stay together
+            if place:
+                assert all(r.label == r.features[0] % 2 for r in own)
+            else:
+                assert sum(r.label == r.features[0] % 2 for r in own) < 150
+
+
+def test_forecast_drivers_report_every_feature(spark, sf01):
+    found = modeling.forecast_drivers(spark, sf01).collect()
+    assert {(r.model, r.feature) for r in found} == {(m, f) for m in models.MODELS for f in FEATURE_COLUMNS} and len(found) == 24
+    assert len({(r.model, r.auc) for r in found}) == 2
+    assert all(r.auc_drop == pytest.approx(r.auc - r.shuffled_auc) for r in found)
+    forest = {r.feature: r.auc_drop for r in found if r.model == "random_forest"}
+    assert max(forest.values()) > 0.01
