@@ -198,13 +198,13 @@ def population_breakdown(coverage: DataFrame) -> DataFrame:
 
 
 def join_full_outer(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Buildings of either rollup, joined on the building key; Spark coalesces the key columns."""
-    return left.join(right, ["building", *KEY], "full_outer")
+    """Buildings of either rollup, joined on the centre decimals; Spark coalesces them."""
+    return left.drop("building").join(right.drop("building"), [*KEY], "full_outer")
 
 
 def join_left_enrich(base: DataFrame, extra: DataFrame) -> DataFrame:
     """Attach a rollup's measures to the buildings of ``base``; buildings only in ``extra`` drop."""
-    return base.join(extra, ["building", *KEY], "left")
+    return base.drop("building").join(extra.drop("building"), [*KEY], "left")
 
 
 def building_features_by_joins(violations: DataFrame, permits: DataFrame, calls: DataFrame, crimes: DataFrame) -> DataFrame:
@@ -212,9 +212,10 @@ def building_features_by_joins(violations: DataFrame, permits: DataFrame, calls:
 
     Permits full-outer-join violations (the population), then calls and crimes are left-joined
     and the gaps zero-filled.  It returns the rows of ``building_features``, at the cost of four
-    aggregations and three joins instead of one aggregation.
+    aggregations and three joins instead of one aggregation.  The joins take over the rollups'
+    partitioning, so no row is shuffled twice.
     """
     joined = join_full_outer(rollup_demolitions(permits), rollup_violations(violations))
     joined = join_left_enrich(join_left_enrich(joined, rollup_calls(calls)), rollup_crimes(crimes))
     counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("demolition_count", "blights_count", "calls_count", "crimes_count")}
-    return feature_rows(joined.withColumns(counts))
+    return feature_rows(joined.withColumns({"building": building_key(*map(F.col, KEY)), **counts}))

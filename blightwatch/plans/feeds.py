@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blightwatch.functions.evaluation import evaluate_once
@@ -15,10 +17,20 @@ from blightwatch.sources import store
 from blightwatch.sources.schemas import FEEDS
 from blightwatch.sources.tables import read_calls, read_crimes, read_permits, read_violations, table_path
 
+log = logging.getLogger(__name__)
+
 KEY_COLUMNS = cleaning.BUILDING_COLUMNS
 FLOOR_GRID = Grid(rounding="floor")
 
 
+def ingest_export(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write the rows read from an export as a typed table and log their number; both take one pass over the text."""
+    read = Observation(name)
+    table = stored(spark, rows.observe(read, F.count(F.lit(1)).alias("rows")), name, path)
+    log.info("%s: read %d rows", name, read.get["rows"])
+    return table
+
+
 # Cleaned feeds, lazily: downstream jobs fuse the scan, the cleaning and their own work.
 
 

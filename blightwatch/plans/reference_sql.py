@@ -9,13 +9,13 @@ units, parsed from the shortest decimal text of each coordinate.
 from __future__ import annotations
 
 # Money text: the first digit run; commas must separate thousands, then they are dropped.
-_RUN = r"regexp_extract({x}, '[0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?', 0)"
+_RUN = r"regexp_extract({x}, '[0-9]+(?:,[0-9]+)*(?:\.[0-9]+(?:,[0-9]+)*)?', 0)"
 
 
 def _amount(x: str) -> str:
     run = _RUN.format(x=x)
     return (
-        f"CASE WHEN regexp_matches({run}, '^[0-9]+(?:,[0-9]{{3}})*(?:\\.[0-9]+)?$') "
+        f"CASE WHEN regexp_matches({run}, '^[0-9]+(?:,[0-9]{{3}})*(?:\\.[0-9]+(?:,[0-9]{{3}})*)?$') "
         f"THEN try_cast(replace({run}, ',', '') AS DOUBLE) END"
     )
 

@@ -9,15 +9,11 @@ lets Spark split single large files.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blightwatch.sources import schemas
 
-log = logging.getLogger(__name__)
-
 # Text form of timestamps in the exports: ISO-8601 with fraction and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
@@ -68,10 +64,3 @@ def read_calls_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_crimes_csv(spark: SparkSession, path: str) -> DataFrame:
     """The crime export (comma-separated)."""
     return read_delimited(spark, path, schemas.CRIMES, sep=",")
-
-
-def report_rows(df: DataFrame, name: str) -> int:
-    """Count the rows read from an export and log the figure (one scan, no rows to the driver)."""
-    rows = df.count()
-    log.info("%s: read %d rows", name, rows)
-    return rows

@@ -148,3 +148,11 @@ def test_cluster_session_without_setting_is_refused():
 
     with pytest.raises(RuntimeError):
         shared_dir(_Session("yarn"))
+
+
+def test_an_export_is_parsed_once_and_its_rows_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "crimes.csv").write_text(",".join(CRIMES.fieldNames()) + "\n" + "7" + "," * (len(CRIMES) - 1) + "\n")
+    with caplog.at_level("INFO"):
+        table = feeds.ingest_export(spark, delimited.read_crimes_csv(spark, f"{tmp_path}/crimes.csv"), "crimes")
+    assert "crimes: read 1 rows" in caplog.text
+    assert [r.CASEID for r in table.collect()] == [7]

@@ -21,6 +21,10 @@ AMOUNTS = [
     ("1e3", 1.0),
     ("12,5", None),
     ("1,5000", None),
+    ("1.500,00", None),
+    ("1,234.5,6", None),
+    ("1.5,000", 1.5),
+    ("1,234.56 7,8", 1234.56),
     ("n/a", None),
     ("", None),
     (None, None),
@@ -93,13 +97,11 @@ def _amount_by_rule(text):
 
     if text is None:
         return None
-    match = re.search(r"[0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?", text)
+    match = re.search(r"[0-9](?:,?[0-9])*(?:\.[0-9](?:,?[0-9])*)?", text)
     if not match:
         return None
-    groups = match.group(0).split(".")[0].split(",")[1:]
-    if any(len(g) != 3 for g in groups):
-        return None
-    return float(match.group(0).replace(",", ""))
+    plain = re.sub(r",(?=[0-9]{3}(?![0-9]))", "", match.group(0))
+    return None if "," in plain else float(plain)
 
 
 def _coordinates_by_rule(text):

@@ -15,6 +15,12 @@ def test_feature_table_plan(spark, sf001):
     assert "Join" not in plan
 
 
+def test_joined_rollups_keep_their_partitioning(spark, sf001):
+    plan = _plan(buildings.building_features_joined(spark, sf001))
+    # one shuffle for each of the four rollups, none for the joins
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_scan_reads_only_used_columns(spark, sf001):
     plan = _plan(charts.mailing_state_counts(spark, sf001))
     assert "ReadSchema: struct<MailingState:string,ViolationAddress:string>" in plan
