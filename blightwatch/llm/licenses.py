@@ -34,7 +34,7 @@ MARKS = {
     "nd": "nd", "noderivatives": "nd", "noderivs": "nd", "no derivatives": "nd", "no derivs": "nd",
     "endorse": "endorse", "all advertising": "advertising",
     "version 1": "1", "1 0": "1", "1 1": "1.1", "version 2": "2", "2 0": "2", "2 1": "2.1", "2 5": "2.5",
-    "version 3": "3", "3 0": "3", "version 4": "4", "4 0": "4",
+    "version 3": "3", "3 0": "3", "version 4": "4", "4 0": "4", "v2": "2", "v3": "3",
 }
 
 _CREATIVE_COMMONS = {
@@ -63,10 +63,14 @@ TEMPLATES = (
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {words} 4.0 International License") for code, words in _CREATIVE_COMMONS.items()),
     *((f"CC-{code}-3.0", f"This work is licensed under a Creative Commons {words} 3.0 Unported License") for code, words in _CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-4.0", f"under the Creative Commons {words} 4.0 International License") for code, words in _CREATIVE_COMMONS.items()),
+    *((f"CC-{code}-{version}", f"under the Creative Commons {words} License {version}") for code, words in _CREATIVE_COMMONS.items() for version in ("3.0", "4.0")),
     *((f"CC-{code}-{version}", f"Licensed under CC {code} {version}") for code in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     *((name, f"This work is licensed under the GNU {words} Public License, version {version}") for name, words, version in _GNU),
+    *((name, f"Released under the GNU {words} Public License v{version}") for name, words, version in _GNU),
+    *((name, f"Released under the GNU {words} Public License v{version}.0") for name, words, version in _GNU if "." not in version),
     *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {words} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.") for name, words, version in _GNU),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MIT", "Released under the MIT License"),

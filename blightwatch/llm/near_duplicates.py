@@ -9,7 +9,8 @@
    probability that the similarity reaches the threshold falls below the chosen miss probability.
 5. The rest are verified on the full shingle sets of the whole texts.
 6. Buckets whose classes are now all connected are finished.  In the others, the classes outside
-   the largest component are compared with all the rest, in blocks.
+   the largest component may still have links.  Similar sets share one of their rarest shingles, so
+   only classes that do are compared; where very many share one, in blocks.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
 BATCH = 40
 MISS = 1e-6
-# Texts on each side of a block in which texts are compared that no hub has linked.
+# Texts on each side of a block in which texts are compared that no hub has linked.  Fewer that share a rare shingle are compared pair by pair.
 BLOCK = 500
+# Shingles are ordered by how common they are; their counts are kept in this many slots, whatever the input.
+SLOTS = 1 << 18
 
 
 class Rule(NamedTuple):
@@ -202,20 +205,71 @@ def _compare_block(rule: Rule):
     return task
 
 
+def _text_sets(batch: pa.RecordBatch, rule: Rule) -> Iterator[tuple[int, np.ndarray]]:
+    """The row and shingle set of each text of a batch."""
+    for row, data, bounds in runs(batch.column("text")):
+        words = hash_words(data, bounds)
+        for k, (start, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+            yield row + k, shingle_set(words.hashes[start:end], rule.width)
+
+
+def _count_shingles(rule: Rule):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, shingles in _text_sets(batch, rule):
+                np.add.at(total, shingles % np.uint64(SLOTS), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+    return task
+
+
+def _rarest(rule: Rule, counts: np.ndarray):
+    """Each text's rarest shingles, so many that similar sets have one in common: class_id, outside, shingle."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+            for row, shingles in _text_sets(batch, rule):
+                shared = -(-rule.percent * len(shingles) // 100)
+                order = np.lexsort((shingles, counts[shingles % np.uint64(SLOTS)]))
+                found.append(shingles[order[: len(shingles) - shared + 1]])
+                rows.append(np.full(len(found[-1]), row))
+            own = batch.select(["class_id", "outside"]).take(pa.array(np.concatenate(rows)))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.concatenate(found).view(np.int64))], ["class_id", "outside", "shingle"])
+
+    return task
+
+
 def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, classes: DataFrame, rule: Rule) -> DataFrame:
     """Links that the hubs missed, among classes that share a bucket but no component yet.
 
-    An open bucket is put to its largest component, the core.  Classes outside a core are compared
-    with all classes of the core's open buckets, in blocks of at most about BLOCK by BLOCK texts, so
+    An open bucket is put to its largest component, the core.  Classes outside a core are compared with
+    those that share one of their rarest shingles.  Where more than BLOCK classes share one, they are compared
+    with all such classes of the core's open buckets, in blocks of at most about BLOCK by BLOCK texts, so
     neither side of a large group has to fit in one task, and no pair becomes a row unless it is a link.
     """
+    spark = texts.sparkSession
     labelled = buckets.join(components, buckets.class_id == components.node, "left").select("bucket", "class_id", F.coalesce("component", "class_id").alias("component"))
-    labelled = stored(texts.sparkSession, labelled, "labelled")
+    labelled = stored(spark, labelled, "labelled")
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     cores = sizes.groupBy("bucket").agg(F.max(F.struct("n", -F.col("component"))).alias("core"), F.count("*").alias("parts"), F.sum("n").alias("n"))
     cores = cores.where("parts > 1 AND n > 2").select("bucket", (-F.col("core.col2")).alias("core"))
     near = labelled.join(cores, "bucket").select("core", "class_id", (F.col("component") != F.col("core")).alias("outside")).distinct()
-    near = stored(texts.sparkSession, near, "neighbours")
+    near = stored(spark, near, "neighbours")
+
+    left = near.groupBy("class_id").agg(F.max("outside").alias("outside"))
+    left = stored(spark, texts.join(left, "class_id").select("class_id", "outside", "text"), "open-texts")
+    table = left.mapInArrow(_count_shingles(rule), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(SLOTS, np.int64)
+    common[table["slot"]] = table["n"]
+    rare = stored(spark, left.mapInArrow(_rarest(rule, common), "class_id long, outside boolean, shingle long"), "rare-shingles")
+    groups = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("n > 1 AND open")
+    few = rare.join(groups.where(F.col("n") <= BLOCK), "shingle")
+    asking, asked = few.where("outside").select("shingle", F.col("class_id").alias("x")), few.select("shingle", F.col("class_id").alias("y"))
+    pairs = asking.join(asked, "shingle").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    near = near.join(rare.join(groups.where(F.col("n") > BLOCK), "shingle").select("class_id").distinct(), "class_id")
 
     counts = near.groupBy("core").agg(F.ceil(F.sum(F.col("outside").cast("int")) / BLOCK).alias("rows"), F.ceil(F.count("*") / BLOCK).alias("columns"))
     full = near.join(counts, "core").join(classes.select("class_id", "signature"), "class_id").join(texts, "class_id")
@@ -225,7 +279,7 @@ def _rest_links(buckets: DataFrame, components: DataFrame, texts: DataFrame, cla
     asking = full.where("outside").select(*common, F.lit(True).alias("outside"), own(F.col("rows")).alias("row"), every("columns").alias("column"))
     asked = full.select(*common, F.lit(False).alias("outside"), own(F.col("columns")).alias("column"), every("rows").alias("row"))
     found = asking.unionByName(asked).groupBy("core", "row", "column").applyInArrow(_compare_block(rule), "a long, b long")
-    return found.where("a <> b").distinct()
+    return found.where("a <> b").union(_links(texts, classes, pairs, rule)).distinct()
 
 
 def near_duplicate_components(spark: SparkSession, docs: DataFrame, percent: int = 80, width: int = 5, miss: float = MISS) -> DataFrame:

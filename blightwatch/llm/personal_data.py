@@ -9,6 +9,7 @@ estimates train the span classifier that decides on the candidates.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,15 +56,15 @@ def luhn(digits: str) -> bool:
 def exact_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) that follow the exact rules, by kind and then start; positions in characters."""
     found = []
-    end = 0
+    free = 0  # a local part holds no "@", so it begins after the last one, or after the last address
     at = text.find("@")
     while at >= 0:
-        own = text[end:at]
-        start = end + len(own.rstrip(_LOCAL))
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        free = at + 1
         if start < at and (match := _DOMAIN.match(text, at)):
-            end = match.end()
-            found.append(("email", start, end))
-        at = text.find("@", max(at + 1, end))
+            free = match.end()
+            found.append(("email", start, free))
+        at = text.find("@", free)
     if not _DIGIT.search(text):
         return found
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split("."))]
@@ -106,7 +107,7 @@ def _candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     free, edges = [], sorted((s, e) for _, s, e in taken)
     starts = [s for s, _ in edges]
     for kind, s, e in sorted(loose, key=lambda x: x[1]):
-        k = int(np.searchsorted(starts, e))
+        k = bisect_left(starts, e)
         if (not k or edges[k - 1][1] <= s) and (not free or free[-1][2] <= s):
             free.append((kind, s, e))
     return free

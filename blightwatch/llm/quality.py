@@ -104,13 +104,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 8) -> QualityM
     if len(set(labels.tolist())) < 2:
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES + 1), 0.0, float(np.log(share / (1 - share))))
-    counts = [np.ones(FEATURES), np.ones(FEATURES)]
-    for row, label in zip(rows, labels, strict=True):
-        counts[int(label)][row] += 1
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     fitted = np.arange(len(rows)) % 5 != 0
     if len(set(labels[fitted].tolist())) < 2 or len(set(labels[~fitted].tolist())) < 2:
         fitted = np.ones(len(rows), bool)
+    counts = [np.ones(FEATURES), np.ones(FEATURES)]
+    for i in np.flatnonzero(fitted):
+        counts[int(labels[i])][rows[i]] += 1
+    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     share = labels[fitted].mean()
     model = QualityModel(ratio, np.zeros(FEATURES + 1), 1.0, 0.0)
     train = [rows[i] for i in np.flatnonzero(fitted)]

@@ -9,17 +9,20 @@ A vector's score is the sum of its partial scores over a few groups of component
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blightwatch.plans.output import write_table
+from blightwatch.session import fresh_path
+
 GROUPS = 4
-# Queries are taken in blocks of about this many, which bounds what is broadcast.
-QUERY_BLOCK = 2_000
-_ROWS = 2_048
+# Every task holds one block of queries: some tens of MB.  Each block's result is written on its own.
+QUERY_BLOCK = 20_000
+# Queries and rows that are multiplied at once.
+_QUERIES, _ROWS = 512, 2_048
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -43,8 +46,14 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))][:k]
 
 
+def sufficient(partial: np.ndarray, cutoff: float) -> np.ndarray:
+    """The entries (columns) that may reach ``cutoff``: those with a partial score (rows: groups) of an equal part of it."""
+    return np.flatnonzero((partial >= cutoff / len(partial)).any(axis=0))
+
+
 def _phase(query_ids: np.ndarray, queries: np.ndarray, k: int, cutoffs: np.ndarray | None):
     """The task of phase 1 (no cutoffs yet) or of phases 2 and 3: rows of query_id, vec_id, score."""
+    cuts = np.linspace(0, queries.shape[1], GROUPS + 1).astype(int)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,22 +61,20 @@ def _phase(query_ids: np.ndarray, queries: np.ndarray, k: int, cutoffs: np.ndarr
                 part = batch.slice(at, _ROWS)
                 ids = part.column("vec_id").to_numpy()
                 vectors = _matrix(part.column("vector"), queries.shape[1])
-                cuts = np.linspace(0, queries.shape[1], GROUPS + 1).astype(int)
-                partial = [queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                total = sum(partial)
-                found = []
-                for q, own in enumerate(query_ids):
-                    if cutoffs is None:
-                        others = np.flatnonzero(ids != own)
-                        kept = np.unique(np.concatenate([others[_best(p[q][others], ids[others], k)] for p in partial]))
-                    else:
-                        able = np.any([p[q] >= cutoffs[q] / GROUPS for p in partial], axis=0) & (total[q] >= cutoffs[q]) & (ids != own)
-                        kept = np.flatnonzero(able)
-                        kept = kept[_best(total[q][kept], ids[kept], k)]
-                    found.append(kept)
-                kept = np.concatenate(found) if found else np.zeros(0, int)
-                asked = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[asked]), pa.array(ids[kept]), pa.array(total[asked, kept].astype(np.int64))], ["query_id", "vec_id", "score"])
+                found = [np.zeros((3, 0), np.int64)]
+                for first in range(0, len(query_ids), _QUERIES):
+                    block = queries[first : first + _QUERIES]
+                    partial = np.stack([block[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts[:-1], cuts[1:], strict=True)], axis=1)
+                    for q, own in enumerate(partial, first):
+                        if cutoffs is None:
+                            kept = np.unique(np.concatenate([_best(scores, ids, k + 1) for scores in own]))
+                        else:
+                            kept = sufficient(own, cutoffs[q])
+                        kept = kept[ids[kept] != query_ids[q]]
+                        total = own[:, kept].sum(axis=0)
+                        best = _best(total, ids[kept], k)
+                        found.append(np.stack([np.full(len(best), query_ids[q]), ids[kept[best]], total[best].astype(np.int64)]))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["query_id", "vec_id", "score"])
 
     return task
 
@@ -85,16 +92,16 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int =
     sound = lambda df: df.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(finite, F.lit(False))).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     rows, asked = sound(vectors), sound(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    results = []
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    schema = "query_id long, vec_id long, score long"
+    folder = fresh_path(spark, "top-k")
     for block in range(blocks):
         own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").toArrow()
         ids, matrix = own["vec_id"].to_numpy(), _matrix(own["vector"], 1)
-        schema = "query_id long, vec_id long, score long"
-        first = rows.mapInArrow(_phase(ids, matrix, k, None), schema).distinct()
-        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        floor = first.withColumn("place", place).where(F.col("place") <= k).groupBy("query_id").agg(F.min("score").alias("score"), F.count("*").alias("n")).where(F.col("n") == k).toPandas()
+        first = rows.mapInArrow(_phase(ids, matrix, k, None), schema)
+        floor = first.withColumn("place", place).where(F.col("place") == k).select("query_id", "score").toPandas()
         cutoffs = np.full(len(ids), -np.inf)
         cutoffs[np.searchsorted(ids, floor["query_id"])] = floor["score"]
         best = rows.mapInArrow(_phase(ids, matrix, k, cutoffs), schema)
-        results.append(best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
-    return reduce(DataFrame.union, results)
+        write_table(best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"), f"{folder}/block={block}")
+    return spark.read.parquet(folder).drop("block")

@@ -19,8 +19,8 @@ from blightwatch.plans.output import stored
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 # The trees are fitted on at most this many labelled URLs, drawn by a hash.
 TRAINING_ROWS = 20_000
-# Suffixes rarer than this share of all URLs are taken together, so at most 1000 suffixes have statistics.
-SUFFIX_SHARE = 0.001
+# The table of suffixes is broadcast up to this many rows (a few MB); above, Spark chooses the join.
+BROADCAST_ROWS = 100_000
 
 FEATURES = ("length", "host_length", "depth", "host_parts", "digit_ratio", "entropy", "parameters", "hyphens", "longest_part", "suffix_share", "suffix_length")
 
@@ -45,7 +45,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def lexical_features(urls: DataFrame) -> DataFrame:
-    """Add FEATURES to rows with url, host and path.  NULL and empty URLs have zeros."""
+    """Add the FEATURES that a URL shows by itself, and its suffix, to rows with url, host and path.
+
+    NULL and empty URLs have zeros.  ``with_suffix_share`` adds the last feature.
+    """
     text = F.coalesce(F.col("url"), F.lit(""))
     size = F.greatest(F.length(text), F.lit(1)).cast("double")
     digits = F.length(F.regexp_replace(text, "[^0-9]", ""))
@@ -60,7 +63,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         lambda a: a["sum"] + a["run"] * F.log2(F.greatest(a["run"], F.lit(1.0))),
     )
     suffix = F.element_at(F.split("host", r"\."), -1)
-    rows = urls.withColumns(
+    return urls.withColumns(
         {
             "length": F.length(text).cast("double"),
             "host_length": F.length("host").cast("double"),
@@ -75,9 +78,24 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "suffix_length": F.length(suffix).cast("double"),
         }
     )
-    total = urls.count()
-    shares = urls.groupBy(suffix.alias("suffix")).agg((F.count("*") / max(total, 1)).alias("suffix_share")).where(F.col("suffix_share") >= SUFFIX_SHARE)
-    return rows.join(F.broadcast(shares), "suffix", "left").drop("suffix").fillna(0.0, ["suffix_share"])
+
+
+def suffix_shares(urls: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each suffix's share of all URLs: suffix, suffix_share.
+
+    Left out are suffixes whose labels are all alike.  They would say no more than that the labels' authors
+    looked at one side of them, and the trees would pass that on to every other URL there.
+    """
+    total = max(urls.count(), 1)
+    shares = urls.groupBy("suffix").agg((F.count("*") / total).alias("suffix_share"))
+    one_sided = labelled.groupBy("suffix").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low = high")
+    return shares.join(one_sided, "suffix", "left_anti")
+
+
+def with_suffix_share(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Add suffix_share, 0 for a suffix that ``shares`` (a stored table) does not have."""
+    small = F.broadcast(shares) if shares.count() <= BROADCAST_ROWS else shares
+    return rows.join(small, "suffix", "left").fillna(0.0, ["suffix_share"])
 
 
 def train(labelled: DataFrame, limit: int = TRAINING_ROWS) -> PipelineModel:
@@ -87,22 +105,30 @@ def train(labelled: DataFrame, limit: int = TRAINING_ROWS) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(drawn)
 
 
-def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) for rows with page_id and url.
 
-    The longest fitting rule decides.  URLs that a rule fits are the labelled ones from which the trees
-    learn to judge the others.  If the rules label none or all alike, the others take the one verdict
-    there is, or allow.
+    The longest fitting rule decides.  The trees judge the other URLs; they learn from ``labelled`` (url, and
+    label 1 to block or 0 to allow), or without it from the URLs of ``pages`` that rules fit.  If no URL is
+    labelled or all are alike, the others take the one verdict there is, or allow.  Every row of ``pages``
+    gives one row, repeats included; a NULL URL has an empty host and path.  Other columns are ignored.
     """
-    host, path = host_and_path(F.col("url"))
-    urls = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), path.alias("path"))
-    urls = urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = stored(spark, lexical_features(urls), "url-features")
-    labelled = rows.where("found IS NOT NULL").select("url", *FEATURES, (F.col("found.verdict") == "block").cast("double").alias("label"))
-    seen = labelled.agg(F.min("label"), F.max("label")).first()
+
+    def features(df: DataFrame, *more: Column | str) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        return lexical_features(df.select(F.col("url").cast("string"), host.alias("host"), path.alias("path"), *more))
+
+    rows = features(pages, "page_id").withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    rows = stored(spark, rows, "url-features")
+    if labelled is None:
+        known = rows.where("found IS NOT NULL").withColumn("label", (F.col("found.verdict") == "block").cast("double"))
+    else:
+        known = stored(spark, features(labelled.where("label IN (0, 1)"), F.col("label").cast("double")), "labelled-urls")
+    seen = known.agg(F.min("label"), F.max("label")).first()
     if seen[0] == seen[1]:
         judged = rows.withColumn("prediction", F.lit(seen[0] or 0.0))
     else:
-        judged = train(labelled).transform(rows)
+        shares = stored(spark, suffix_shares(rows, known), "suffix-shares")
+        judged = train(with_suffix_share(known, shares).select("url", *FEATURES, "label")).transform(with_suffix_share(rows, shares))
     learned = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", learned).alias("verdict"))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -64,6 +65,35 @@ def test_near_duplicates_match_brute_force(spark, width):
     assert near_duplicates.near_duplicate_components(spark, _docs(spark, [])).count() == 0
 
 
+def test_templated_pages_are_not_all_compared(spark, monkeypatch):
+    # Made-up product pages: 70% of their word pairs are the site's, so many share a band but none is linked,
+    # except that every tenth page has a copy with one changed word.
+    site = [f"s{i}" for i in range(90)]
+    own = lambda i: [f"p{i}x{k}" for k in range(38)]
+    rows = [(i, " ".join(site + own(i))) for i in range(1500)] + [(5000 + i, " ".join(site + own(i)[:-1] + ["changed"])) for i in range(0, 1500, 10)]
+    compared = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda texts, classes, pairs, rule: compared.append(pairs.count()) or links(texts, classes, pairs, rule))
+    found = near_duplicates.near_duplicate_components(spark, _docs(spark, rows), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - 5000 if i >= 5000 else i for i, _ in rows}
+    assert len(compared) == 2 and compared[1] < 5 * len(rows)
+
+
+@pytest.mark.parametrize("block", [3, 40])
+def test_rare_shingles_and_blocks_find_the_same_links(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rows = []
+    for group in range(4):
+        base = _text(300 + group, 60).split()
+        for copy in range(30):
+            changed = list(base)
+            for place in range(copy % 9):
+                changed[(copy * 7 + place) % 60] = f"n{copy % 11}"
+            rows.append((100 * group + copy, " ".join(changed)))
+    found = near_duplicates.near_duplicate_components(spark, _docs(spark, rows), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == _components(rows, 2)[1]
+
+
 def test_one_text_of_each_group_stays_when_ids_repeat(spark):
     one, two, three = (_text(seed, 300) for seed in (1, 2, 3))
     # id 5 stands for two near-equal texts and two others, one of which has a near copy with a smaller id
@@ -164,6 +194,31 @@ def test_personal_data_spans(spark):
     assert personal_data.learn_span_model(docs.limit(0)).find("call 212 555 0188") == []
 
 
+def test_exact_spans_follow_the_plain_patterns():
+    # made-up contact data for the test
+    draw = np.random.default_rng(7)
+    parts = ["a.b", "@", "x@y.z", "@mail.example.com", ".", " ", "10.0.0.1", "+1 212 555 0188", "4111 1111 1111 1111", "-", "é", "\n", "@@", "%+"]
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    card, phone = re.compile(r"[0-9]([ -]?[0-9])+"), re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    for _ in range(400):
+        text = "".join(draw.choice(parts, 12))
+        plain = [("email", *m.span()) for m in email.finditer(text)]
+        plain += [("ip", *m.span()) for m in ip.finditer(text) if all(int(n) < 256 for n in m[0].split("."))]
+        plain += [("card", *m.span()) for m in card.finditer(text) if 13 <= len(digits(m)) <= 19 and personal_data.luhn(digits(m))]
+        plain += [("phone", *m.span()) for m in phone.finditer(text) if 9 <= len(digits(m)) <= 15]
+        assert personal_data.exact_spans(text) == plain
+
+
+def test_personal_data_takes_time_in_proportion_to_the_text():
+    model = personal_data.SpanModel(np.zeros(16))
+    begun = time.process_time()
+    for text in ("x@" * 2_500_000, "a@b.c " * 300_000, "212 555 0188 " * 100_000):
+        model.find(text)
+    assert time.process_time() - begun < 60
+
+
 def test_license_notices(spark):
     mit = dict(licenses.TEMPLATES)["MIT"]
     wrapped = "é text\n" + re.sub(r"(.{60}\S*) ", r"\1\n", mit) + "\nmore"
@@ -188,6 +243,19 @@ def test_license_notices_amid_other_sentences(notice, after, name):
     assert (found[0][0]["start"], found[0][0]["end"]) == (len(before), len(before + notice.rstrip(".")))
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("This text is distributed under the terms of the Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+        ("It is available under the Creative Commons Attribution-ShareAlike License 4.0 and others.", "CC-BY-SA-4.0"),
+        ("Released under the GNU General Public License v3.0", "GPL-3.0"),
+        ("Released under the GNU Lesser General Public License v2.1.", "LGPL-2.1"),
+    ],
+)
+def test_license_names_within_sentences(notice, name):
+    assert [n["license"] for n in licenses.Scanner().find(pa.array([notice]))[0]] == [name]
+
+
 def test_related_licenses_are_told_apart():
     gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
     clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
@@ -246,6 +314,31 @@ def test_url_rules_and_learned_verdicts(spark):
     assert rows[6].verdict == "allow" and {r.verdict for r in rows.values()} <= {"allow", "block"}
 
 
+def test_suffixes_with_labels_of_one_kind_do_not_decide(spark):
+    # made-up URLs: long paths are to be blocked, whatever the suffix, but only such .com pages have labels
+    url = lambda i, end, long: f"http://site{i}.{end}/" + ("offer/cheap/now/" * 3 if long else "a")
+    labelled = [(url(i, end, long), int(long)) for i in range(10, 70) for end in ("net", "rare") for long in (True, False)]
+    labelled += [(url(i, "com", True), 1) for i in range(10, 70)] + [(None, 1), ("http://x.net/", None)]
+    labels = spark.createDataFrame(labelled, "url string, label int")
+    asked = [url(i, end, long) for i in range(70, 90) for end in ("com", "net", "rare", "new") for long in (True, False)]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(asked + asked[:3] + [None])], "page_id long, url string, label string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(spark, pages, rules=(), labelled=labels).collect()}
+    assert len(found) == len(asked) + 4
+    assert all(found[i] == ("block" if "cheap" in u else "allow") for i, u in enumerate(asked))
+    assert url_filter.judge_urls(spark, pages.limit(0)).count() == 0
+
+
+def test_the_threshold_spares_most_full_scores():
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(5_000, 64))
+    query = vectors[0]
+    partial = np.stack([vectors[:, a : a + 16] @ query[a : a + 16] for a in range(0, 64, 16)])
+    total = partial.sum(axis=0)
+    cutoff = np.sort(total)[-10]
+    resolved = top_k.sufficient(partial, cutoff)
+    assert len(resolved) < len(vectors) / 2 and set(np.flatnonzero(total >= cutoff)) <= set(resolved)
+
+
 @pytest.mark.parametrize("size", [3, 60])
 def test_top_k_is_exact(spark, size):
     random = np.random.default_rng(size)
