@@ -25,8 +25,10 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How much of each document is benchmark text: words inside shared ten-word phrases, and the items they come from."""
-    found = contamination.phrase_matches(spark, read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    """How much of each document is benchmark text: words inside shared ten-word phrases, the items they
+    come from, and the items of which a phrase stands there reordered or slightly changed."""
+    docs, items = read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark")
+    found = contamination.phrase_matches(spark, docs, items, slack=contamination.SLACK)
     return found.select(
         "doc_id",
         "n_words",
@@ -34,6 +36,7 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hit_positions") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 

@@ -135,9 +135,32 @@ def test_contamination_matches_brute_force(spark):
 
 
 def test_words_near_each_other_are_found_in_any_order(spark):
-    table = spark.createDataFrame([(1, "copper orchard signal")], "item_id long, text string")
-    docs = _docs(spark, [(1, "a signal of copper in the orchard"), (2, "copper " + "and " * 30 + "orchard signal")])
-    assert [tuple(r) for r in contamination.proximity_matches(spark, docs, table).collect()] == [(1, 1, 0)]
+    items = [(1, "copper orchard signal"), (2, _text(5, 14)), (3, "solo"), (4, "lamp lamp lamp"), (5, _text(6, 30))]
+    shuffled = lambda text, seed: " ".join(np.random.default_rng(seed).permutation(text.split()))
+    rows = [(1, "a signal of copper in the orchard"), (2, "copper " + "and " * 30 + "orchard signal"), (3, None), (4, ""), (5, "Solo lamp")]
+    rows += [(10 + k, "pad " * k + shuffled(_text(5, 14), k) + " pad" * 9) for k in range(20)]
+    rows += [(40 + k, f"{_text(k, 40)} {shuffled(' '.join(_text(6, 30).split()[k:k + 10]), k)} {_text(k + 1, 50)}") for k in range(20)]
+    found = contamination.phrase_matches(spark, _docs(spark, rows), spark.createDataFrame(items, "item_id long, text string"), slack=5).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        own, near = (row.text or "").lower().split(), set()
+        for item, phrase in items:
+            w = phrase.split()
+            n = min(10, len(w))
+            stretches = [set(own[k : k + n + 5]) for k in range(max(1, len(own) - n - 4))]
+            if any(set(w[k : k + n]) <= stretch for k in range(len(w) - n + 1) for stretch in stretches):
+                near.add(str(item))
+        assert row.near_items == sorted(near), row.doc_id
+        assert set(row.hit_items) <= near
+
+
+def test_contamination_of_very_repetitive_texts(spark):
+    docs = _docs(spark, [(1, "same " * 100_000), (2, "same other " * 30)])
+    items = spark.createDataFrame([(1, "same " * 200), (2, "other same " * 9)], "item_id long, text string")
+    found = {r.doc_id: (len(r.hit_positions), r.hit_items) for r in contamination.phrase_matches(spark, docs, items, slack=5).collect()}
+    assert found == {1: (100_000, ["1"]), 2: (60, ["2"])}
+    assert contamination.phrase_matches(spark, docs.limit(0), items).count() == 0
+    assert contamination.phrase_matches(spark, docs, items.limit(0)).where("size(hit_items) = 0").count() == 2
 
 
 def test_quality_model_on_held_out_texts(spark):
