@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blightwatch.functions.evaluation import evaluate_once
@@ -24,10 +24,13 @@ FLOOR_GRID = Grid(rounding="floor")
 
 
 def ingest_export(spark: SparkSession, rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write the rows read from an export as a typed table and log their number; both take one pass over the text."""
-    read = Observation(name)
-    table = stored(spark, rows.observe(read, F.count(F.lit(1)).alias("rows")), name, path)
-    log.info("%s: read %d rows", name, read.get["rows"])
+    """Write the rows read from an export as a typed table and log their number.
+
+    The text is parsed once; the number comes from the written files' row counts.  It isn't observed while
+    writing, as a session that has observed a query can no longer ship fitted logistic regressions to its tasks.
+    """
+    table = stored(spark, rows, name, path)
+    log.info("%s: read %d rows", name, table.count())
     return table
 
 

@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from blightwatch.operators import models
 from blightwatch.operators.latest import latest_per_key
 from blightwatch.plans import feeds
 from blightwatch.session import fresh_path
@@ -156,3 +158,10 @@ def test_an_export_is_parsed_once_and_its_rows_are_reported(spark, tmp_path, cap
         table = feeds.ingest_export(spark, delimited.read_crimes_csv(spark, f"{tmp_path}/crimes.csv"), "crimes")
     assert "crimes: read 1 rows" in caplog.text
     assert [r.CASEID for r in table.collect()] == [7]
+
+
+def test_models_score_in_a_session_that_has_ingested(spark, tmp_path):
+    (tmp_path / "crimes.csv").write_text(",".join(CRIMES.fieldNames()) + "\n" + "7" + "," * (len(CRIMES) - 1) + "\n")
+    feeds.ingest_export(spark, delimited.read_crimes_csv(spark, f"{tmp_path}/crimes.csv"), "crimes")
+    rows = spark.createDataFrame([(str(i), Vectors.dense(i % 5), float(i % 2)) for i in range(20)], ["id", "features", "label"])
+    assert models.score(models.estimator("logistic_regression").fit(rows), rows).count() == 20
