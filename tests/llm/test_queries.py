@@ -139,8 +139,8 @@ def test_personal_data(spark, tables):
 
 def test_license_scan(spark, tables):
     noted = {r.doc_id for r in queries.license_scan(spark, tables[0]).collect()}
-    named = {i for i, text in _texts(tables).items() if re.search("SPDX-License-Identifier: (MIT|Apache-2.0)|Licensed under the (MIT|Apache) License", text)}
-    assert named <= noted <= set(_texts(tables))
+    named = {i for i, text in _texts(tables).items() if re.search("(Licensed|Released) under (the|CC) ", text)}
+    assert named and noted == named
 
 
 def test_document_shards(spark, tables):
