@@ -19,28 +19,22 @@ DEMOLITION_SIZE = 7.0
 CRIME_SIZE = 10.0
 
 
-def map_points(
-    df: DataFrame,
-    lat: str,
-    lng: str,
-    value: Column,
-    group: str,
-    fraction: float,
-    cap: int,
-    seed: int = SEED,
-) -> DataFrame:
-    """A Bernoulli sample of located rows as map points, at most ``cap`` of them.
-
-    Where the sample holds more, the ``cap`` rows are drawn from all of it.  It is thinned to little
-    more than ``cap`` rows inside the tasks first, so the final task receives a bounded number.
-    """
-    sampled = bernoulli_sample(df, fraction, seed)
-    points = sampled.select(
+def map_points(df: DataFrame, lat: str, lng: str, value: Column, group: str, fraction: float, seed: int = SEED) -> DataFrame:
+    """A Bernoulli sample of located rows as map points."""
+    return bernoulli_sample(df, fraction, seed).select(
         F.col(lat).cast("double").alias("lat"),
         F.col(lng).cast("double").alias("lng"),
         value.cast("double").alias("value"),
         F.lit(group).alias("group"),
     )
+
+
+def at_most(points: DataFrame, cap: int, seed: int = SEED) -> DataFrame:
+    """At most ``cap`` of the points, drawn from all of them.
+
+    ``points`` is read twice, so it should be a stored table.  The first pass counts it; the second thins it to
+    little more than ``cap`` rows inside the tasks, so the final task receives a bounded number.
+    """
     # ten standard deviations over the cap: thinning leaves too few rows practically never
     enough = (cap + 10 * cap**0.5 + 100) / max(1, points.count())
     drawn = points.withColumn("_draw", F.rand(seed + 1)).where(F.col("_draw") < enough)
@@ -61,20 +55,20 @@ def violation_points(violations_in_box: DataFrame, seed: int = SEED) -> DataFram
     """Blue points sized by fine; a NULL fine gives size 0."""
     value = fine_marker(F.col("FineAmt"))
     cfg = VIOLATION_MAP
-    return map_points(violations_in_box, "Violation_lat", "Violation_lng", value, cfg["group"], cfg["fraction"], cfg["cap"], seed)
+    return map_points(violations_in_box, "Violation_lat", "Violation_lng", value, cfg["group"], cfg["fraction"], seed)
 
 
 def demolition_points(permits: DataFrame, seed: int = SEED) -> DataFrame:
-    """Black fixed-size points, every permit row up to the cap."""
+    """Black fixed-size points, one for every permit row."""
     cfg = DEMOLITION_MAP
-    return map_points(permits, "site_lat", "site_lng", F.lit(DEMOLITION_SIZE), cfg["group"], cfg["fraction"], cfg["cap"], seed)
+    return map_points(permits, "site_lat", "site_lng", F.lit(DEMOLITION_SIZE), cfg["group"], cfg["fraction"], seed)
 
 
 def call_points(calls: DataFrame, seed: int = SEED) -> DataFrame:
     """White points sized by rating; a NULL rating gives size 0."""
     value = rating_marker(F.col("rating"))
     cfg = CALL_MAP
-    return map_points(calls, "lat", "lng", value, cfg["group"], cfg["fraction"], cfg["cap"], seed)
+    return map_points(calls, "lat", "lng", value, cfg["group"], cfg["fraction"], seed)
 
 
 def crime_points(crimes: DataFrame, seed: int = SEED) -> DataFrame:
@@ -83,4 +77,4 @@ def crime_points(crimes: DataFrame, seed: int = SEED) -> DataFrame:
         F.col("LAT").between(-360.0, 360.0) & F.col("LON").between(-360.0, 360.0)
     )
     cfg = CRIME_MAP
-    return map_points(located, "LAT", "LON", F.lit(CRIME_SIZE), cfg["group"], cfg["fraction"], cfg["cap"], seed)
+    return map_points(located, "LAT", "LON", F.lit(CRIME_SIZE), cfg["group"], cfg["fraction"], seed)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from blightwatch.operators import mapping, summaries
 from blightwatch.plans.feeds import boxed_violations, cleaned_calls, cleaned_crimes, cleaned_permits, cleaned_violations
-from blightwatch.settings import JUDGMENT_MIN_COUNT, JUDGMENT_TOP_K
+from blightwatch.plans.output import stored
+from blightwatch.settings import CALL_MAP, CRIME_MAP, DEMOLITION_MAP, JUDGMENT_MIN_COUNT, JUDGMENT_TOP_K, VIOLATION_MAP
 
 
 def mailing_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,22 +60,26 @@ def violations_per_building(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def map_points_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map layer of in-box violations: a 0.8% sample sized by fine, at most 2000 points."""
-    return mapping.violation_points(boxed_violations(spark, base_dir))
+    points = stored(spark, mapping.violation_points(boxed_violations(spark, base_dir)), "violation_points")
+    return mapping.at_most(points, VIOLATION_MAP["cap"])
 
 
 def map_points_demolitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map layer of cleaned permits: every row as a fixed-size point, at most 1000."""
-    return mapping.demolition_points(cleaned_permits(spark, base_dir))
+    points = stored(spark, mapping.demolition_points(cleaned_permits(spark, base_dir)), "demolition_points")
+    return mapping.at_most(points, DEMOLITION_MAP["cap"])
 
 
 def map_points_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map layer of cleaned 311 calls: a 5% sample sized by rating, at most 1000 points."""
-    return mapping.call_points(cleaned_calls(spark, base_dir))
+    points = stored(spark, mapping.call_points(cleaned_calls(spark, base_dir)), "call_points")
+    return mapping.at_most(points, CALL_MAP["cap"])
 
 
 def map_points_crimes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Map layer of cleaned crime reports: a 2% sample of fixed-size points, at most 1000."""
-    return mapping.crime_points(cleaned_crimes(spark, base_dir))
+    points = stored(spark, mapping.crime_points(cleaned_crimes(spark, base_dir)), "crime_points")
+    return mapping.at_most(points, CRIME_MAP["cap"])
 
 
 def map_layers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -142,9 +142,9 @@ def test_keyed_sample_ignores_partitioning(spark):
 def test_capped_layer_draws_from_all_rows(spark):
     from pyspark.sql import functions as F
 
-    from blightwatch.operators.mapping import map_points
+    from blightwatch.operators.mapping import at_most, map_points
 
     rows = spark.range(0, 80_000, 1, 8).select(F.col("id").cast("double").alias("lat"), F.lit(0.0).alias("lng"))
-    points = [r.lat for r in map_points(rows, "lat", "lng", F.lit(1.0), "blue", 1.0, 1000).collect()]
+    points = [r.lat for r in at_most(map_points(rows, "lat", "lng", F.lit(1.0), "blue", 1.0), 1000).collect()]
     assert len(points) == 1000
     assert {int(p // 10_000) for p in points} == set(range(8))
