@@ -28,9 +28,12 @@ def warc_record(url: Column, payload: Column) -> Column:
 def archive_records(pages: DataFrame, pages_each: int = 2_000) -> DataFrame:
     """Lay pages (page_id, url, html) out in archive files: archive, offset, record_id, record.
 
-    An archive holds the pages of one stretch of ``pages_each`` ids; pages without an id share archive -1.
+    An archive holds the pages of one stretch of ``pages_each`` ids.  Pages without an id are dealt by their
+    content over archives -1, -2 and so on, of about ``pages_each`` pages each; copies of a page stay together.
     """
-    archive = F.coalesce(F.floor(F.col("page_id") / pages_each), F.lit(-1)).cast("long")
+    loose = pages.where("page_id IS NULL").count() // pages_each + 1
+    dealt = -1 - F.pmod(F.xxhash64("url", "html"), F.lit(loose))
+    archive = F.coalesce(F.floor(F.col("page_id") / pages_each), dealt).cast("long")
     rows = pages.select(archive.alias("archive"), F.col("page_id").alias("record_id"), warc_record(F.col("url"), F.col("html")).alias("record"))
     size = F.octet_length("record").cast("long")
     order = Window.partitionBy("archive").orderBy("record_id", F.xxhash64("record"))

@@ -329,6 +329,15 @@ def test_fixity_audit_finds_each_damage(spark):
     assert fixity.audit(spark, records, records).count() == 0
 
 
+def test_pages_without_an_id_are_spread_over_archives(spark):
+    pages = spark.createDataFrame([(None, f"http://a/{i}", "x" * (i % 50)) for i in range(3000)] + [(7, None, None)], "page_id long, url string, html string")
+    records = fixity.archive_records(pages, 300)
+    sizes = {r.archive: r["count"] for r in records.groupBy("archive").count().collect()}
+    assert sum(sizes.values()) == 3001 and max(sizes.values()) < 400 and sizes[0] == 1
+    assert records.select("archive", "offset").distinct().count() == 3001
+    assert fixity.audit(spark, records, records).count() == 0
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = [None, "", "no scheme", "HTTP://A.NET/x", "http://net", "http://xnet/a", "http://b.example.net/en/q?z=/de/", "http://example.com/de/1#a", "ftp://q.org/fr/", "http://É.org/FR/"]
     rows = {r.page_id: r for r in url_filter.judge_urls(spark, spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
