@@ -61,6 +61,6 @@ def crime_near_repeats(
 ) -> DataFrame:
     """Whether crimes of a kind repeat at one building, or at near ones, within some days more often than by chance."""
     found = stored(spark, repeats.incidents(cleaned_crimes(spark, base_dir)), "incidents")
-    near = stored(spark, repeats.neighbours(found, int(radius * neighborhoods.UNITS)), "neighbours")
-    counts = stored(spark, repeats.dealt_days(found, shuffles, seed), "dealt_days")
-    return repeats.near_repeats(found, near, repeats.close_pairs(counts, near, days), days)
+    rows = stored(spark, repeats.numbered_incidents(found, seed), "numbered_incidents")
+    close = stored(spark, repeats.shuffled_pairs(rows, int(radius * neighborhoods.UNITS), days, shuffles, seed), "close_pairs")
+    return repeats.near_repeats(found, close.select("CATEGORY", "pairs"), close, days)

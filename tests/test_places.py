@@ -4,7 +4,10 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import combinations
+from math import factorial
+from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +121,57 @@ def test_a_planted_pattern_stands_out_and_shuffled_dates_do_not(spark):
     assert result["planted", "same"].p_value == pytest.approx(0.01) and result["planted", "same"].repeats == 120
     assert result["scattered", "same"].p_value > 0.05
     assert result["single", "near"][2:] == (1, 0, None, None)
+
+
+def _incidents(spark, rows):
+    """Made-up incidents (category, steps north, steps east, day) of a grid of buildings, stored."""
+    table = [(kind, case, Decimal("42.30005") + Decimal(north) / 100_000, Decimal("-83.10005") + Decimal(east) / 100_000, day) for case, (kind, north, east, day) in enumerate(rows)]
+    return stored(spark, spark.createDataFrame(table, "CATEGORY string, CASEID long, building_lat decimal(9,5), building_lng decimal(9,5), day int"), "incidents")
+
+
+@pytest.mark.parametrize("most", [8_000, 150])
+def test_pairs_of_all_runs_match_a_comparison_of_all_pairs(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "_SLICE", most)
+    draw = np.random.default_rng(5)
+    rows = [("spread", *draw.integers(-60, 60, 2).tolist(), int(draw.integers(300))) for _ in range(400)]
+    rows += [("spread", 3, 4, int(draw.integers(300))) for _ in range(200)] + [("few", 0, 0, None), ("few", 0, 0, None), ("few", 0, 1, 5), ("one", 0, 0, 5)]
+    found = stored(spark, repeats.numbered_incidents(_incidents(spark, rows), 1), "numbered")
+    result = {(r.CATEGORY, r.run): (r.same, r.near, r.pairs) for r in repeats.shuffled_pairs(found, 4, 9, 5, 1).collect()}
+    expected = {}
+    for kind in ("spread", "few", "one"):
+        held = sorted(found.where(F.col("CATEGORY") == kind).collect(), key=lambda r: r.number)
+        u, v, day = (np.array([r[c] for r in held]) for c in ("u", "v", "day"))
+        assert [r.number for r in held] == list(range(len(held)))
+        dealt = repeats._shuffled(np.arange(len(held)), len(held), 5, (1, crc32(kind.encode())))
+        steps = np.maximum(abs(u[:, None] - u), abs(v[:, None] - v))
+        beside = (steps > 0) & (steps <= 4)
+        for run, days in enumerate([day, *np.sort(day)[dealt].T]):
+            close = np.triu(abs(days[:, None] - days) <= 9, 1)
+            expected[kind, run] = ((close & (steps == 0)).sum(), (close & beside).sum(), 0 if run else np.triu(beside).sum())
+    assert result == expected
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 20_000])
+def test_each_shuffle_deals_out_every_number_once_in_any_order(size):
+    runs = 12_000 if size <= 5 else 20
+    dealt = repeats._shuffled(np.arange(size), size, runs, (3, 4))
+    assert (np.sort(dealt, axis=0) == np.arange(size)[:, None]).all()
+    if size <= 5:
+        orders = Counter(map(tuple, dealt.T.tolist()))
+        assert len(orders) == factorial(size) and all(abs(n * len(orders) / runs - 1) < 0.5 for n in orders.values())
+    else:
+        alike = np.corrcoef(np.column_stack([np.arange(size), dealt, np.roll(dealt, 1, axis=0)]).T) - np.eye(2 * runs + 1)
+        assert abs(alike).max() < 0.05
+
+
+def test_no_stored_table_has_a_row_per_incident_and_shuffle(spark, odd, monkeypatch):
+    sizes = {}
+
+    def counted(spark, df, name):
+        table = stored(spark, df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(places, "stored", counted)
+    kinds = places.crime_near_repeats(spark, odd, shuffles=40).select("CATEGORY").distinct().count()
+    assert max(sizes.values()) <= max(sizes["incidents"], 41 * kinds) < 40 * sizes["incidents"]
